@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from tidepool.plans import density, diversity
+from tidepool.plans import audits, density, diversity, quality, reports
 
 JOBS = {
+    # density pipeline
     "ca_observations": density.ca_observations,
     "kelp_transect_density": density.kelp_transect_density,
     "kelp_transect_absences": density.kelp_transect_absences,
@@ -13,6 +14,7 @@ JOBS = {
     "kelp_site_year_mart": density.kelp_site_year_mart,
     "kelp_transect_occupancy": density.kelp_transect_occupancy,
     "density_mart_year_backfill": density.density_mart_year_backfill,
+    # diversity pipeline
     "regional_observations_2025": diversity.regional_observations_2025,
     "species_abundance_2025": diversity.species_abundance_2025,
     "species_relative_abundance_2025": diversity.species_relative_abundance_2025,
@@ -20,4 +22,43 @@ JOBS = {
     "regional_sites_2025": diversity.regional_sites_2025,
     "biodiversity_mart_2025": diversity.biodiversity_mart_2025,
     "multi_year_site_diversity": diversity.multi_year_site_diversity,
+    # data quality
+    "survey_quality_report": quality.survey_quality_report,
+    "assertion_failing_rows": quality.assertion_failing_rows,
+    "not_null_counts": quality.not_null_counts,
+    "grain_uniqueness_report": quality.grain_uniqueness_report,
+    # reports
+    "region_diversity_summary_2025": reports.region_diversity_summary_2025,
+    "site_diversity_change": reports.site_diversity_change,
+    "state_gamma_diversity": reports.state_gamma_diversity,
+    "dominant_species_2025": reports.dominant_species_2025,
+    "top_diverse_sites_2025": reports.top_diverse_sites_2025,
+    "state_species_totals_2025": reports.state_species_totals_2025,
+    "effort_correction_effect_2025": reports.effort_correction_effect_2025,
+    "kelp_occupancy_by_region_year": reports.kelp_occupancy_by_region_year,
+    "kelp_density_by_region_year": reports.kelp_density_by_region_year,
+    "density_quantiles_by_region_year": reports.density_quantiles_by_region_year,
+    "top_kelp_sites_by_year": reports.top_kelp_sites_by_year,
+    "kelp_density_vs_diversity": reports.kelp_density_vs_diversity,
+    "site_coordinate_mart_mismatch": reports.site_coordinate_mart_mismatch,
+    "canopy_species_site_year_density": reports.canopy_species_site_year_density,
+    # audits
+    "west_coast_raw_union": audits.west_coast_raw_union,
+    "site_name_collisions": audits.site_name_collisions,
+    "site_name_variants": audits.site_name_variants,
+    "duplicate_observation_audit": audits.duplicate_observation_audit,
+    "placeholder_row_audit": audits.placeholder_row_audit,
+    "year_date_mismatch_audit": audits.year_date_mismatch_audit,
+    "canopy_stipes_audit": audits.canopy_stipes_audit,
+    "coordinate_drift_audit": audits.coordinate_drift_audit,
+    "transect_depth_split_audit": audits.transect_depth_split_audit,
+    "distance_effort_audit": audits.distance_effort_audit,
+    "classcode_vocabulary": audits.classcode_vocabulary,
+    "species_occurrence_by_year": audits.species_occurrence_by_year,
+    "species_first_last_seen": audits.species_first_last_seen,
+    "species_absence_records": audits.species_absence_records,
+    "site_survey_effort": audits.site_survey_effort,
+    "site_survey_gaps": audits.site_survey_gaps,
+    "survey_coverage_by_state_year": audits.survey_coverage_by_state_year,
+    "west_coast_site_registry": audits.west_coast_site_registry,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import audits, density, diversity, quality, reports
+from tidepool.plans import audits, density, diversity, landing, quality, reports
 
 JOBS = {
     # density pipeline
@@ -61,4 +61,12 @@ JOBS = {
     "site_survey_gaps": audits.site_survey_gaps,
     "survey_coverage_by_state_year": audits.survey_coverage_by_state_year,
     "west_coast_site_registry": audits.west_coast_site_registry,
+    # landing zone
+    "landed_csv_parse": landing.landed_csv_parse,
+    "landed_quarantine_report": landing.landed_quarantine_report,
+    "landed_file_header_check": landing.landed_file_header_check,
+    "landed_file_versions": landing.landed_file_versions,
+    "late_upload_report": landing.late_upload_report,
+    "landed_unknown_sites": landing.landed_unknown_sites,
+    "landed_upload_merge": landing.landed_upload_merge,
 }

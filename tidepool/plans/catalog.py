@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import audits, density, diversity, landing, quality, reports
+from tidepool.plans import audits, density, diversity, landing, quality, refresh, reports
 
 JOBS = {
     # density pipeline
@@ -69,4 +69,9 @@ JOBS = {
     "late_upload_report": landing.late_upload_report,
     "landed_unknown_sites": landing.landed_unknown_sites,
     "landed_upload_merge": landing.landed_upload_merge,
+    # refreshes and streams
+    "refresh_all_models": refresh.refresh_all_models,
+    "landed_upload_stream": refresh.landed_upload_stream,
+    "kelp_mart_stream_refresh": refresh.kelp_mart_stream_refresh,
+    "biodiversity_mart_stream_refresh": refresh.biodiversity_mart_stream_refresh,
 }

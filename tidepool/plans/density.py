@@ -6,6 +6,8 @@ as ``<name>.parquet``; the mart jobs also take the folder of stored tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +81,18 @@ def ca_region_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return models(spark, data_dir).region_assignment
 
 
-def mart_location(spark: SparkSession, table_root: str | None, name: str) -> str:
-    return f"{(table_root or default_table_root(spark)).rstrip('/')}/{name}"
+def mart_location(spark: SparkSession, table_root: str | None, name: str,
+                  data_dir: str | None = None) -> str:
+    """Where the stored table ``name`` lives.
+
+    Without an explicit ``table_root`` the table goes under the session's
+    shared working folder, in a sub-folder keyed by the source folder, so
+    marts built from different inputs never overwrite each other.
+    """
+    if table_root:
+        return f"{table_root.rstrip('/')}/{name}"
+    key = hashlib.sha1((data_dir or "").encode("utf-8")).hexdigest()[:12]
+    return f"{default_table_root(spark)}/{key}/{name}"
 
 
 def kelp_site_year_mart(spark: SparkSession, data_dir: str,
@@ -88,7 +100,7 @@ def kelp_site_year_mart(spark: SparkSession, data_dir: str,
     """Build the density mart, store it (replacing the previous version) and
     return the stored rows."""
     mart = models(spark, data_dir).site_year_mart
-    location = mart_location(spark, table_root, "kelp_site_year_mart")
+    location = mart_location(spark, table_root, "kelp_site_year_mart", data_dir)
     publish_table(mart, location, MART_PARTITION)
     return read_table(spark, location, mart.schema)
 
@@ -103,7 +115,7 @@ def density_mart_year_backfill(spark: SparkSession, data_dir: str, years=(2024,
     """
     mart = models(spark, data_dir).site_year_mart
     chosen = mart.where(F.col("survey_year").isin([int(y) for y in years]))
-    location = mart_location(spark, table_root, "kelp_site_year_mart")
+    location = mart_location(spark, table_root, "kelp_site_year_mart", data_dir)
     replace_partitions(chosen, location, MART_PARTITION)
     return chosen
 

@@ -88,7 +88,7 @@ def biodiversity_mart_2025(spark: SparkSession, data_dir: str,
     """Build the 2025 diversity mart, store it sorted (replacing the previous
     version) and return the stored rows in state, site order."""
     mart = diversity.order_sites(models(spark, data_dir, 2025).mart)
-    location = mart_location(spark, table_root, "biodiversity_mart_2025")
+    location = mart_location(spark, table_root, "biodiversity_mart_2025", data_dir)
     publish_table(mart, location)
     return diversity.order_sites(read_table(spark, location, mart.schema))
 

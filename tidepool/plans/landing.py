@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.plans.density import mart_location
 from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
 from tidepool.sources import landed
 from tidepool.sources.tables import (
-    default_table_root,
     publish_table,
     raw_union,
     read_table,
@@ -129,8 +129,8 @@ def existing_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         *MERGED_COLUMNS)
 
 
-def merged_location(spark: SparkSession, table_root: str | None) -> str:
-    return f"{(table_root or default_table_root(spark)).rstrip('/')}/raw_tables"
+def merged_location(spark: SparkSession, table_root: str | None, data_dir: str) -> str:
+    return mart_location(spark, table_root, "raw_tables", data_dir)
 
 
 def read_merged_state(spark: SparkSession, location: str, state: str) -> DataFrame:
@@ -147,7 +147,7 @@ def landed_upload_merge(spark: SparkSession, data_dir: str,
     once it is fully written.
     """
     merged = upsert_landed(existing_raw(spark, data_dir), read_landed(spark, data_dir))
-    location = merged_location(spark, table_root)
+    location = merged_location(spark, table_root, data_dir)
     publish_table(merged, location, ["state"])
     return read_table(spark, location, merged.schema)
 

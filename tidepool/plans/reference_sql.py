@@ -30,6 +30,45 @@ DEPENDS = {
     "regional_sites_2025": ["regional_observations_2025"],
     "biodiversity_mart_2025": ["regional_sites_2025", "site_shannon_2025"],
     "multi_year_site_diversity": [],
+    "kelp_transect_occupancy": ["kelp_transect_density", "kelp_transect_absences",
+                                "ca_region_assignment"],
+    "kelp_occupancy_by_region_year": ["kelp_transect_occupancy"],
+    "kelp_density_by_region_year": ["kelp_transect_density", "ca_region_assignment"],
+    "top_kelp_sites_by_year": ["kelp_site_year_mart"],
+    "top_diverse_sites_2025": ["biodiversity_mart_2025"],
+    "region_diversity_summary_2025": ["biodiversity_mart_2025"],
+    "site_diversity_change": ["multi_year_site_diversity"],
+    "state_gamma_diversity": [],
+    "dominant_species_2025": ["species_abundance_2025"],
+    "state_species_totals_2025": ["species_abundance_2025"],
+    "effort_correction_effect_2025": ["regional_observations_2025"],
+    "kelp_density_vs_diversity": ["multi_year_site_diversity", "kelp_site_year_mart"],
+    "site_coordinate_mart_mismatch": ["ca_site_registry", "regional_sites_2025"],
+    "not_null_counts": [],
+    "assertion_failing_rows": ["ca_observations"],
+    "survey_quality_report": ["kelp_site_year_mart"],
+    "grain_uniqueness_report": ["kelp_site_year_mart", "species_abundance_2025",
+                                "site_shannon_2025", "biodiversity_mart_2025"],
+    "west_coast_raw_union": [],
+    "site_name_collisions": ["west_coast_raw_union"],
+    "site_name_variants": ["west_coast_raw_union"],
+    "duplicate_observation_audit": ["west_coast_raw_union"],
+    "placeholder_row_audit": [],
+    "year_date_mismatch_audit": ["west_coast_raw_union"],
+    "canopy_stipes_audit": ["west_coast_raw_union"],
+    "coordinate_drift_audit": ["west_coast_raw_union"],
+    "transect_depth_split_audit": [],
+    "distance_effort_audit": ["west_coast_raw_union"],
+    "classcode_vocabulary": ["west_coast_raw_union"],
+    "species_occurrence_by_year": ["west_coast_raw_union"],
+    "species_first_last_seen": ["west_coast_raw_union"],
+    "species_absence_records": [],
+    "site_survey_effort": ["west_coast_raw_union"],
+    "site_survey_gaps": ["west_coast_raw_union"],
+    "survey_coverage_by_state_year": ["west_coast_raw_union"],
+    "west_coast_site_registry": ["west_coast_raw_union"],
+    "landed_file_versions": [],
+    "canopy_species_site_year_density": ["west_coast_raw_union"],
 }
 
 

@@ -1,0 +1,25 @@
+-- Rows, distinct and duplicated key tuples of each model against its grain.
+WITH g AS (
+    SELECT 'kelp_transect_density' AS model, 'site_name, latitude, longitude, survey_year, survey_date, transect_number, depth_ft' AS grain, count(*) AS n
+    FROM kelp_transect_density GROUP BY site_name, latitude, longitude, survey_year, survey_date, transect_number, depth_ft
+    UNION ALL
+    SELECT 'kelp_transect_absences', 'site_name, latitude, longitude, survey_year, survey_date, transect_number, depth_ft', count(*)
+    FROM kelp_transect_absences GROUP BY site_name, latitude, longitude, survey_year, survey_date, transect_number, depth_ft
+    UNION ALL
+    SELECT 'ca_site_registry', 'site_name', count(*) FROM ca_site_registry GROUP BY site_name
+    UNION ALL
+    SELECT 'kelp_site_year_mart', 'site_name, survey_year', count(*) FROM kelp_site_year_mart GROUP BY site_name, survey_year
+    UNION ALL
+    SELECT 'species_abundance_2025', 'site_name, year, state, species', count(*) FROM species_abundance_2025 GROUP BY site_name, year, state, species
+    UNION ALL
+    SELECT 'site_shannon_2025', 'site_name, year, state', count(*) FROM site_shannon_2025 GROUP BY site_name, year, state
+    UNION ALL
+    SELECT 'regional_sites_2025', 'site_name, state', count(*) FROM regional_sites_2025 GROUP BY site_name, state
+    UNION ALL
+    SELECT 'biodiversity_mart_2025', 'site_name, state', count(*) FROM biodiversity_mart_2025 GROUP BY site_name, state
+)
+SELECT model, grain, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n > 1) AS duplicated_keys,
+       CASE WHEN count(*) FILTER (WHERE n > 1) = 0 THEN 'pass' ELSE 'error' END AS status
+FROM g
+GROUP BY model, grain

@@ -1,0 +1,11 @@
+-- Giant Kelp presence summary beside each CA site-year's diversity.
+SELECT
+    d.site_name, d.year, d.shannon_index, d.species_richness, d.hill_1d,
+    CASE WHEN k.site_name IS NULL THEN 0.0 ELSE k.total_stipes_extrapolated END AS total_stipes_extrapolated,
+    CASE WHEN k.site_name IS NULL THEN 0.0 ELSE k.avg_stipes_per_meter END AS avg_stipes_per_meter,
+    CASE WHEN k.site_name IS NULL THEN CAST(0 AS BIGINT) ELSE k.total_plants_site END AS total_plants_site,
+    k.site_name IS NOT NULL AS kelp_present
+FROM multi_year_site_diversity d
+LEFT JOIN kelp_site_year_mart k
+    ON k.site_name = d.site_name AND k.survey_year = d.year AND NOT k.is_absence_record
+WHERE d.state = 'CA' AND d.site_name IS NOT NULL

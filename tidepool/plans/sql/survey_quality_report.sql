@@ -1,0 +1,43 @@
+-- The 37 declared assertions graded pass, warn or error.
+WITH results AS (
+    SELECT 'ca_observations' AS model, 'site_name' AS column_name, 'not_null' AS rule, 'error' AS severity, count(*) FILTER (WHERE site_name IS NULL) AS failures FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'latitude', 'not_null', 'error', count(*) FILTER (WHERE latitude IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'longitude', 'not_null', 'error', count(*) FILTER (WHERE longitude IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'survey_year', 'not_null', 'error', count(*) FILTER (WHERE survey_year IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'survey_date', 'not_null', 'error', count(*) FILTER (WHERE survey_date IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'transect_number', 'not_null', 'error', count(*) FILTER (WHERE transect_number IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'species_common_name', 'not_null', 'error', count(*) FILTER (WHERE species_common_name IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'amount', 'not_null', 'error', count(*) FILTER (WHERE amount IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'distance_surveyed_m', 'not_null', 'warn', count(*) FILTER (WHERE distance_surveyed_m IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'is_presence_record', 'not_null', 'error', count(*) FILTER (WHERE is_presence_record IS NULL) FROM ca_observations
+    UNION ALL SELECT 'ca_observations', 'is_subsampled', 'not_null', 'error', count(*) FILTER (WHERE is_subsampled IS NULL) FROM ca_observations
+    UNION ALL SELECT 'kelp_transect_density', 'site_name', 'not_null', 'error', count(*) FILTER (WHERE site_name IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'survey_year', 'not_null', 'error', count(*) FILTER (WHERE survey_year IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'survey_date', 'not_null', 'error', count(*) FILTER (WHERE survey_date IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'transect_number', 'not_null', 'error', count(*) FILTER (WHERE transect_number IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'plant_count', 'not_null', 'error', count(*) FILTER (WHERE plant_count IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'total_stipes', 'not_null', 'error', count(*) FILTER (WHERE total_stipes IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'distance_surveyed_m', 'not_null', 'error', count(*) FILTER (WHERE distance_surveyed_m IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_density', 'is_subsampled', 'not_null', 'error', count(*) FILTER (WHERE is_subsampled IS NULL) FROM kelp_transect_density
+    UNION ALL SELECT 'kelp_transect_absences', 'site_name', 'not_null', 'error', count(*) FILTER (WHERE site_name IS NULL) FROM kelp_transect_absences
+    UNION ALL SELECT 'kelp_transect_absences', 'survey_year', 'not_null', 'error', count(*) FILTER (WHERE survey_year IS NULL) FROM kelp_transect_absences
+    UNION ALL SELECT 'kelp_transect_absences', 'survey_date', 'not_null', 'error', count(*) FILTER (WHERE survey_date IS NULL) FROM kelp_transect_absences
+    UNION ALL SELECT 'kelp_transect_absences', 'transect_number', 'not_null', 'error', count(*) FILTER (WHERE transect_number IS NULL) FROM kelp_transect_absences
+    UNION ALL SELECT 'kelp_transect_absences', 'is_absence_record', 'not_null', 'error', count(*) FILTER (WHERE is_absence_record IS NULL) FROM kelp_transect_absences
+    UNION ALL SELECT 'ca_site_registry', 'site_name', 'not_null', 'error', count(*) FILTER (WHERE site_name IS NULL) FROM ca_site_registry
+    UNION ALL SELECT 'ca_site_registry', 'latitude', 'not_null', 'error', count(*) FILTER (WHERE latitude IS NULL) FROM ca_site_registry
+    UNION ALL SELECT 'ca_site_registry', 'longitude', 'not_null', 'error', count(*) FILTER (WHERE longitude IS NULL) FROM ca_site_registry
+    UNION ALL SELECT 'ca_site_registry', 'first_survey_year', 'not_null', 'error', count(*) FILTER (WHERE first_survey_year IS NULL) FROM ca_site_registry
+    UNION ALL SELECT 'ca_site_registry', 'last_survey_year', 'not_null', 'error', count(*) FILTER (WHERE last_survey_year IS NULL) FROM ca_site_registry
+    UNION ALL SELECT 'ca_site_registry', 'years_surveyed', 'not_null', 'error', count(*) FILTER (WHERE years_surveyed IS NULL) FROM ca_site_registry
+    UNION ALL SELECT 'ca_site_registry', 'site_name', 'unique', 'error', (SELECT count(*) FROM (SELECT site_name FROM ca_site_registry WHERE site_name IS NOT NULL GROUP BY site_name HAVING count(*) > 1))
+    UNION ALL SELECT 'kelp_site_year_mart', 'site_name', 'not_null', 'error', count(*) FILTER (WHERE site_name IS NULL) FROM kelp_site_year_mart
+    UNION ALL SELECT 'kelp_site_year_mart', 'latitude', 'not_null', 'error', count(*) FILTER (WHERE latitude IS NULL) FROM kelp_site_year_mart
+    UNION ALL SELECT 'kelp_site_year_mart', 'longitude', 'not_null', 'error', count(*) FILTER (WHERE longitude IS NULL) FROM kelp_site_year_mart
+    UNION ALL SELECT 'kelp_site_year_mart', 'survey_year', 'not_null', 'error', count(*) FILTER (WHERE survey_year IS NULL) FROM kelp_site_year_mart
+    UNION ALL SELECT 'kelp_site_year_mart', 'transects_surveyed', 'not_null', 'error', count(*) FILTER (WHERE transects_surveyed IS NULL) FROM kelp_site_year_mart
+    UNION ALL SELECT 'kelp_site_year_mart', 'is_absence_record', 'not_null', 'error', count(*) FILTER (WHERE is_absence_record IS NULL) FROM kelp_site_year_mart
+)
+SELECT model, column_name, rule, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM results

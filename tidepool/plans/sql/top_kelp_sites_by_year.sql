@@ -1,0 +1,10 @@
+-- Ten sites with the most extrapolated stipes in each year.
+SELECT survey_year, place, site_name, total_stipes_extrapolated, total_plants_site, transects_surveyed
+FROM (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY survey_year
+        ORDER BY total_stipes_extrapolated DESC, site_name ASC NULLS LAST) AS BIGINT) AS place
+    FROM kelp_site_year_mart
+    WHERE NOT is_absence_record AND total_stipes_extrapolated IS NOT NULL
+)
+WHERE place <= 10

@@ -54,6 +54,7 @@ _FIELD_AT = rf'(?<=^|,)({_FIELD})'
 
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
+_SHORT_INTEGER = r"^[+-]?[0-9]{1,18}$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 _KIND = {
@@ -113,16 +114,26 @@ def _strip_bom(content: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    """Array of unquoted field values of one CSV line (NULL for ``NA``)."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_AT), 1)
-    return F.transform(raw, _unquote)
+    """Array of the field texts of one CSV line, quotes removed.
+
+    Lines without a double quote (nearly all) take a plain ``split``; quoted
+    lines are split with the CSV pattern and unquoted. Lines that are not
+    well-formed CSV give NULL. ``NA`` is kept here and turned into NULL when a
+    field is bound to its column.
+    """
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_FIELD_AT), 1), _unquote)
+    return (F.when(F.instr(line, '"') == F.lit(0), F.split(line, ",", -1))
+             .when(line.rlike(_LINE), quoted))
 
 
 def _unquote(f: Column) -> Column:
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= F.lit(2))
     inner = F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')
-    value = F.when(quoted, inner).otherwise(f)
-    return F.when(value == F.lit("NA"), F.lit(None).cast("string")).otherwise(value)
+    return F.when(quoted, inner).otherwise(f)
+
+
+def _na_to_null(v: Column) -> Column:
+    return F.when(v == F.lit("NA"), F.lit(None).cast("string")).otherwise(v)
 
 
 def _header_ok(header: Column) -> Column:
@@ -145,7 +156,7 @@ def split_lines(deliveries: DataFrame) -> DataFrame:
     content = F.col("content")
     body = _strip_bom(content)
     first = F.substring_index(body, "\n", 1)
-    header = _fields(F.regexp_replace(first, "\r$", ""))
+    header = F.transform(_fields(F.regexp_replace(first, "\r$", "")), _na_to_null)
     std = F.array(*[F.lit(c) for c in RAW_COLUMNS])
     files = deliveries.select(
         "delivery_id", "path", "state", "received_at",
@@ -161,7 +172,7 @@ def split_lines(deliveries: DataFrame) -> DataFrame:
         return F.struct(
             (i + F.lit(1)).cast("bigint").alias("line_number"),
             line.alias("line"),
-            F.when(line.rlike(_LINE), _fields(line)).alias("fields"),
+            _fields(line).alias("fields"),
         )
 
     return files.select(
@@ -172,16 +183,31 @@ def split_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def _check(kind: str, v: Column) -> Column:
-    """True when a non-NULL field value is acceptable for its column kind."""
+    """True when a non-NULL field value is acceptable for its column kind.
+
+    The patterns alone decide for decimals and for integers of up to 18
+    digits (those always convert); only longer integers and calendar dates
+    need a trial conversion.
+    """
     if kind == "text":
         return F.lit(True)
     if kind == "decimal":
-        return v.rlike(_DECIMAL) & v.try_cast("double").isNotNull()
+        return v.rlike(_DECIMAL)
     if kind == "integer":
-        return v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull()
+        return v.rlike(_SHORT_INTEGER) | (v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull())
     return v.rlike(_DATE) & v.try_cast("date").isNotNull()
 
 
+def _materialize(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """Add ``cols`` as plain attributes computed exactly once per row.
+
+    A one-row ``inline`` is a boundary the optimizer neither collapses nor
+    pushes filters through, so later expressions that use these columns
+    several times stay small (and inside the JIT's method-size limit).
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines (non-blank, after the header) with their verdict.
 
@@ -190,26 +216,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     schema (meaningful on accepted lines).
     """
     data = lines.where(~F.col("is_header") & ~F.col("line").rlike(r"^\s*$"))
-    values = {}
+    values = []
     for c in RAW_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(c)).cast("int")
-        values[c] = F.when(pos > F.lit(0), F.try_element_at(F.col("fields"), pos))
+        v = _na_to_null(F.when(pos > F.lit(0), F.try_element_at(F.col("fields"), pos)))
+        values.append(v.alias(f"_v_{c}"))
+    data = _materialize(data, values)
     first_bad = None
     for c in RAW_COLUMNS:
-        v = values[c]
+        v = F.col(f"_v_{c}")
         ok = v.isNull() | _check(_KIND[c], v)
         first_bad = (F.when(~ok, F.lit(c)) if first_bad is None
                      else first_bad.when(~ok, F.lit(c)))
     n_fields = F.coalesce(F.size("fields"), F.lit(-1))
+    data = _materialize(data, [first_bad.alias("_bad"), n_fields.alias("_n")])
+    well_formed = F.col("header_ok") & (F.col("_n") == F.lit(11))
     reason = (F.when(~F.col("header_ok"), F.lit("header"))
-               .when(n_fields != F.lit(11), F.lit("field_count"))
-               .when(first_bad.isNotNull(), F.lit("bad_value")))
-    typed = [values[f.name].try_cast(f.dataType) if f.name != "Date" else values["Date"]
-             for f in RAW_SCHEMA.fields]
+               .when(F.col("_n") != F.lit(11), F.lit("field_count"))
+               .when(F.col("_bad").isNotNull(), F.lit("bad_value")))
+    typed = [F.col(f"_v_{f.name}").try_cast(f.dataType) if f.name != "Date"
+             else F.col("_v_Date") for f in RAW_SCHEMA.fields]
     return data.select(
         "delivery_id", "path", "state", "received_at", "line_number", "line",
         reason.alias("reason"),
-        F.when(F.col("header_ok") & (n_fields == F.lit(11)), first_bad).alias("column_name"),
+        F.when(well_formed, F.col("_bad")).alias("column_name"),
         *[t.alias(f.name) for t, f in zip(typed, RAW_SCHEMA.fields)],
     )
 

@@ -81,8 +81,15 @@ def unmatched_units(surveyed: DataFrame, detected: DataFrame, on: list[str]) ->
     """Rows of ``surveyed`` with no equal row in ``detected`` on ``on``.
 
     Plain equality: a NULL in any key never matches, so such rows stay.
+    They bypass the join: rows with NULL keys would all hash to one shuffle
+    partition, and they cannot match anyway.
     """
-    return surveyed.join(detected.select(*on), on=on, how="left_anti")
+    complete = None
+    for k in on:
+        cond = F.col(k).isNotNull()
+        complete = cond if complete is None else complete & cond
+    keyed = surveyed.where(complete).join(detected.select(*on), on=on, how="left_anti")
+    return keyed.unionByName(surveyed.where(~complete))
 
 
 def zero_records(units: DataFrame, fill: dict[str, Column]) -> DataFrame:

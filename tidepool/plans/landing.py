@@ -119,8 +119,14 @@ def upsert_landed(existing: DataFrame, landed_df: DataFrame) -> DataFrame:
     """
     latest = latest_accepted(landed_df).select(*MERGED_COLUMNS)
     resolved = landed_df.select("path").where(F.col("path").isNotNull()).distinct()
-    kept = existing.join(resolved, on="path", how="left_anti")
-    return kept.select(*MERGED_COLUMNS).unionByName(latest)
+    # Rows without a path can never be replaced, so they skip the join (and
+    # its shuffle) altogether.
+    original = existing.where(F.col("path").isNull())
+    landed_before = existing.where(F.col("path").isNotNull()).join(
+        resolved, on="path", how="left_anti")
+    return (original.select(*MERGED_COLUMNS)
+            .unionByName(landed_before.select(*MERGED_COLUMNS))
+            .unionByName(latest))
 
 
 def existing_raw(spark: SparkSession, data_dir: str) -> DataFrame:

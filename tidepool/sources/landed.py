@@ -82,11 +82,12 @@ def parse_partitions(df: DataFrame) -> int:
 def distinct_deliveries(landed: DataFrame) -> DataFrame:
     """Each delivery once: repeated rows of a delivery id are identical copies.
 
-    Hash-partitioned by delivery id, so the de-duplication needs no second
-    shuffle and the parse that follows runs on every core.
+    ``dropDuplicates`` removes copies map-side before its shuffle, so even a
+    delivery repeated millions of times never lands whole in one task. The
+    distinct deliveries are then spread round-robin over every core for the
+    CPU-bound parse.
     """
-    return (landed.repartition(parse_partitions(landed), "delivery_id")
-                  .dropDuplicates(["delivery_id"]))
+    return landed.dropDuplicates(["delivery_id"]).repartition(parse_partitions(landed))
 
 
 def target_state(path: str | Column = "path") -> Column:

@@ -10,7 +10,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tidepool.plans import density, diversity, quality
@@ -206,7 +205,7 @@ def test_zero_distance_fails_the_diversity_job(spark, tmp_path):
     d = _edge(spark, tmp_path, [
         ("Reef", 36.0, -121.0, 2025, "2025-07-01", 20.0, 1, "Wire Weed", 3, None, 0.0),
     ])
-    with pytest.raises(ArithmeticException):
+    with pytest.raises(Exception, match="zero surveyed distance"):
         diversity.species_abundance_2025(spark, d).collect()
     # The all-years variant tolerates it: NULL extrapolation, nothing added.
     multi = diversity.multi_year_site_diversity(spark, d).collect()

@@ -82,13 +82,16 @@ def extrapolate(x: str | Column, effort: str | Column, full: float = 30.0,
                 on_zero: str = "error") -> Column:
     """Scale a per-row value to a full transect: ``(x / effort) * full``.
 
-    ``on_zero="error"`` keeps ANSI division, so a zero effort with a non-NULL
-    value fails the job; ``on_zero="null"`` yields NULL instead.
+    ``on_zero="error"`` fails the job on a zero effort with a non-NULL value;
+    ``on_zero="null"`` yields NULL instead.
     """
     xv = col(x).cast("double")
     ev = col(effort).cast("double")
     if on_zero == "error":
-        ratio = xv / ev
+        # Explicit, so the job fails whatever the session's ANSI setting.
+        ratio = F.when(xv.isNotNull() & (ev == F.lit(0.0)), F.raise_error(
+            F.lit("zero surveyed distance on a row with a value to extrapolate")
+        ).cast("double")).otherwise(F.try_divide(xv, ev))
     elif on_zero == "null":
         ratio = F.try_divide(xv, ev)
     else:

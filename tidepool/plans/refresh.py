@@ -81,13 +81,15 @@ def _source_key(data_dir: str) -> str:
 
 
 def landed_upload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed files into the raw tables (checkpointed, restartable)
-    and return the merged rows: state, path (NULL for original rows) and the
-    raw columns."""
+    """Stream the landed files into the raw tables (checkpointed, restartable),
+    store a snapshot of the three merged tables and return its rows: state,
+    path (NULL for original rows) and the raw columns."""
     source = table_path(data_dir, "landed_files")
     root = stream_root(spark, "landed", _source_key(source))
     store = run_landed_stream(spark, source, root, base_from(spark, data_dir))
-    return store.merged()
+    location = f"{root}/raw_tables"
+    store.snapshot(location)
+    return read_table(spark, location, store.merged().schema)
 
 
 def kelp_mart_stream_refresh(spark: SparkSession, data_dir: str,

@@ -41,7 +41,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidepool.plans.landing import MERGED_COLUMNS, existing_raw
 from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
 from tidepool.sources import landed
-from tidepool.sources.tables import _fs, work_dir
+from tidepool.sources.tables import _fs, publish_table, work_dir
 
 _PARTS = [StructField("batch", LongType()), StructField("attempt", StringType())]
 VERSION_SCHEMA = StructType([
@@ -133,6 +133,12 @@ class LandedStore:
         m = self.merged()
         return {s: m.where(F.col("state") == F.lit(s)).select(*RAW_COLUMNS) for s in STATE_TABLES}
 
+    def snapshot(self, location: str) -> str:
+        """Store the merged raw tables (partitioned by state, one folder per
+        state table) as a new version at ``location``; reads of the snapshot
+        no longer resolve landed versions on the fly."""
+        return publish_table(self.merged(), location, ["state"])
+
     def quarantine(self) -> DataFrame:
         q = self._read("quarantine", QUARANTINE_SCHEMA)
         commits = self.versions().select("batch", "attempt").distinct()

@@ -42,6 +42,7 @@ JOBS = {
     "kelp_density_vs_diversity": reports.kelp_density_vs_diversity,
     "site_coordinate_mart_mismatch": reports.site_coordinate_mart_mismatch,
     "canopy_species_site_year_density": reports.canopy_species_site_year_density,
+    "site_species_turnover": reports.site_species_turnover,
     # audits
     "west_coast_raw_union": audits.west_coast_raw_union,
     "site_name_collisions": audits.site_name_collisions,

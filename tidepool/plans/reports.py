@@ -10,6 +10,7 @@ from tidepool.operators import diversity as div_ops
 from tidepool.operators import occupancy, prepare, sites
 from tidepool.operators.ranking import top_n
 from tidepool.plans import density, diversity
+from tidepool.plans.audits import _species
 from tidepool.protocol import DEFAULT_PROTOCOL
 from tidepool.sources.tables import read_state_sources, union_sources
 
@@ -238,3 +239,49 @@ def canopy_species_site_year_density(spark: SparkSession, data_dir: str,
         F.col("total_stipes_site").alias("total_stipes"),
         "avg_stipes_per_meter", "total_stipes_extrapolated",
         F.col("any_transects_subsampled").alias("any_subsampled"))
+
+
+def site_species_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species turnover of each site between consecutive surveyed years.
+
+    Species present in a year are the trimmed, size-class-recoded class codes
+    with ``Amount > 0``. For every surveyed (state, site, year) that has an
+    earlier surveyed year, compares its species set with the previous year's:
+    species gained, lost and shared, and the Jaccard similarity
+    shared / (gained + lost + shared), NULL when both sets are empty.
+
+    Each present species is emitted once for its own year and once for the
+    site's next surveyed year, and one grouping per (site, year, species)
+    tells the two apart, so no set is ever collected into one row.
+    """
+    raw = union_sources(read_state_sources(spark, data_dir)).where(
+        F.col("Site").isNotNull() & F.col("Year").isNotNull())
+    keys = ["state", "Site"]
+    years = raw.select(*keys, "Year").distinct()
+    next_year = F.lead("Year").over(Window.partitionBy(*keys).orderBy("Year"))
+    steps = years.withColumn("next_year", next_year)
+    present = (raw.withColumn("species", _species())
+                  .where((F.col("Amount") > F.lit(0)) & F.col("species").isNotNull())
+                  .select(*keys, "Year", "species").distinct())
+    carried = (present.join(steps.where(F.col("next_year").isNotNull()), on=[*keys, "Year"])
+                      .select(*keys, F.col("next_year").alias("Year"), "species",
+                              F.lit(True).alias("prev")))
+    marks = (present.withColumn("prev", F.lit(False))
+             .select(*keys, "Year", "species", "prev").unionByName(carried))
+    per_species = marks.groupBy(*keys, "Year", "species").agg(
+        F.bool_or(~F.col("prev")).alias("cur"), F.bool_or("prev").alias("had"))
+    counts = per_species.groupBy(*keys, "Year").agg(
+        F.count_if(F.col("cur") & ~F.col("had")).alias("gained"),
+        F.count_if(~F.col("cur") & F.col("had")).alias("lost"),
+        F.count_if(F.col("cur") & F.col("had")).alias("shared"))
+    with_prev = steps.select(*keys, F.col("next_year").alias("Year"),
+                             F.col("Year").alias("previous_year")).where(F.col("Year").isNotNull())
+    j = with_prev.join(counts, on=[*keys, "Year"], how="left")
+    zero = F.lit(0).cast("bigint")
+    gained, lost, shared = (F.coalesce(F.col(c), zero) for c in ("gained", "lost", "shared"))
+    total = gained + lost + shared
+    return j.select(
+        "state", F.col("Site").alias("site_name"), F.col("Year").alias("year"), "previous_year",
+        gained.alias("gained"), lost.alias("lost"), shared.alias("shared"),
+        F.when(total > F.lit(0), round_half_away(shared / total.cast("double"), 4))
+        .alias("jaccard"))

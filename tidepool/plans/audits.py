@@ -196,16 +196,22 @@ def species_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def species_absence_records(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+def species_absence_records(spark: SparkSession, data_dir: str,
+                            buckets: int | None = None) -> DataFrame:
     """Explicit absence records of every species on CA transect visits since 2018.
 
     Every visit is paired with every species of the universe (a set bounded by
     the class-code vocabulary). The pairing is an equi-join on a bucket key:
-    visits are spread over ``buckets`` by hash and the small species list is
-    replicated into every bucket, so the work spreads evenly and no task
-    sees more than its share of visits. Pairs with a presence row are then
-    removed with an anti join.
+    visits are spread over ``buckets`` (default: the session's shuffle
+    parallelism) by hash and the small species list is replicated into every
+    bucket, so the work spreads evenly and no task sees more than its share
+    of visits; adaptive execution broadcasts the replicated list when its
+    measured size is small. Pairs with a presence row are then removed with
+    an anti join.
     """
+    if buckets is None:
+        buckets = max(spark.sparkContext.defaultParallelism,
+                      int(spark.conf.get("spark.sql.shuffle.partitions")))
     ca = read_source(spark, table_path(data_dir, "algae_ca"))
     era = ca.where(F.col("Year") >= F.lit(DEFAULT_PROTOCOL.absence_era_start)).select(
         "Site", "Year", "Date", "Transect", clean_name("Classcode").alias("species"), "Amount")

@@ -11,6 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tidepool.functions import (
     clean_name,
@@ -43,6 +52,10 @@ MART_COLUMNS = [
     "any_transects_subsampled", "earliest_survey_date", "latest_survey_date",
     "is_absence_record",
 ]
+MART_SCHEMA = StructType([StructField(name, t) for name, t in zip(MART_COLUMNS, [
+    StringType(), DoubleType(), DoubleType(), LongType(), LongType(), LongType(), LongType(),
+    DoubleType(), DoubleType(), LongType(), DoubleType(), BooleanType(), DateType(), DateType(),
+    BooleanType()])])
 
 
 def focal_presence(obs: DataFrame, species: str, presence_col: str = "is_presence_record",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import diversity as div_ops
-from tidepool.operators.occupancy import MART_COLUMNS as DENSITY_MART_COLUMNS
+from tidepool.operators.occupancy import MART_SCHEMA as DENSITY_MART_SCHEMA
 from tidepool.plans import density, diversity
 from tidepool.plans.density import MART_PARTITION, mart_location
 from tidepool.sources.tables import (
@@ -105,7 +105,7 @@ def kelp_mart_stream_refresh(spark: SparkSession, data_dir: str,
     if not table_exists(spark, location):
         refresh.full(density.ca_raw(spark, data_dir))
     run_landed_stream(spark, source, root, base_from(spark, data_dir), [refresh])
-    return read_table(spark, location).select(*DENSITY_MART_COLUMNS)
+    return read_table(spark, location, DENSITY_MART_SCHEMA)
 
 
 def biodiversity_mart_stream_refresh(spark: SparkSession, data_dir: str,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators import diversity as div_ops
+from tidepool.operators.occupancy import MART_SCHEMA
 from tidepool.plans.density import DensityModels, MART_PARTITION
 from tidepool.plans.diversity import DiversityModels
 from tidepool.protocol import DEFAULT_PROTOCOL, SurveyProtocol
@@ -46,7 +47,7 @@ class DensityMartRefresh:
         sites = changed.where(F.col("state") == F.lit("CA")).select("Site").distinct()
         if sites.isEmpty():
             return
-        old = read_table(spark, self.location)
+        old = read_table(spark, self.location, MART_SCHEMA)
         fresh_rows = _keys_semi(ca, sites, [("Site", "Site")], "left_semi")
         fresh = DensityModels(fresh_rows, self.protocol).site_year_mart
         kept = _keys_semi(old, sites, [("site_name", "Site")], "left_anti")

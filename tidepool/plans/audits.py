@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions import clean_name, normalize_name, recode
+from tidepool.functions import clean_name, exact_mean, normalize_name, recode
 from tidepool.operators.sites import COORD_INTEGER_DIGITS, COORD_SCALE, ca_region
-from tidepool.functions import exact_mean
 from tidepool.protocol import DEFAULT_PROTOCOL, RAW_COLUMNS
 from tidepool.sources.tables import raw_union, read_source, table_path
 

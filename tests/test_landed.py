@@ -131,3 +131,16 @@ def test_quoted_fields_and_odd_lines(spark):
     assert got[4][0] == "field_count"
     assert got[5][:2] == ("bad_value", "Amount")
     assert got[6][:2] == ("bad_value", "Date")
+
+
+def test_pipelines_run_on_lazily_merged_tables(spark, landed_case):
+    # Rejected lines hold unparsable dates; the optimizer may move date casts
+    # of later jobs below the accept filter, so rejected values must be NULL.
+    from pyspark.sql import functions as F
+
+    from tidepool.plans.density import DensityModels
+    data_dir, (accepted, _, _) = landed_case
+    merged = landing.upsert_landed(landing.existing_raw(spark, data_dir),
+                                   landing.read_landed(spark, data_dir))
+    ca = merged.where(F.col("state") == "CA").select(*RAW_COLUMNS)
+    assert DensityModels(ca).site_year_mart.count() > 0

@@ -235,13 +235,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("header_ok"), F.lit("header"))
                .when(F.col("_n") != F.lit(11), F.lit("field_count"))
                .when(F.col("_bad").isNotNull(), F.lit("bad_value")))
+    data = _materialize(data, [reason.alias("reason"),
+                               F.when(well_formed, F.col("_bad")).alias("column_name")])
+    # Values are NULL on rejected lines. Besides being right, this keeps
+    # strict casts that later jobs apply (dates) away from unparsable text
+    # when the optimizer moves their filters below the verdict.
+    accepted = F.col("reason").isNull()
     typed = [F.col(f"_v_{f.name}").try_cast(f.dataType) if f.name != "Date"
              else F.col("_v_Date") for f in RAW_SCHEMA.fields]
     return data.select(
         "delivery_id", "path", "state", "received_at", "line_number", "line",
-        reason.alias("reason"),
-        F.when(well_formed, F.col("_bad")).alias("column_name"),
-        *[t.alias(f.name) for t, f in zip(typed, RAW_SCHEMA.fields)],
+        "reason", "column_name",
+        *[F.when(accepted, t).alias(f.name) for t, f in zip(typed, RAW_SCHEMA.fields)],
     )
 
 

@@ -265,3 +265,22 @@ def test_backfill_replaces_only_chosen_years(spark, golden, scratch_dir):
     stored = read_table(spark, os.path.join(root, "kelp_site_year_mart"))
     assert stored.count() == 6
     assert stored.where(F.col("survey_year") == 2016).count() == 1
+
+
+def test_refresh_switches_marts_only_when_every_model_succeeds(spark, golden, tmp_path):
+    from tidepool.plans import refresh
+    root = str(tmp_path / "tables")
+    counts = {r.model: (r.kind, r.row_count)
+              for r in refresh.refresh_all_models(spark, golden, root).collect()}
+    assert counts["kelp_site_year_mart"] == ("table", 6)
+    assert counts["biodiversity_mart_2025"] == ("table", 5)
+    assert counts["ca_observations"] == ("view", 12)
+    assert spark.sql("SELECT count(*) AS n FROM site_shannon_2025").first().n == 4
+    # A 2025 row with a zero distance makes the diversity models fail.
+    bad = _edge(spark, tmp_path / "bad", CA_ROWS + [
+        ("Reef", 36.0, -121.0, 2025, "2025-07-01", 20.0, 1, "Wire Weed", 3, None, 0.0)])
+    with pytest.raises(Exception):
+        refresh.refresh_all_models(spark, bad, root)
+    from tidepool.sources.tables import read_table
+    assert read_table(spark, os.path.join(root, "kelp_site_year_mart")).count() == 6
+    assert read_table(spark, os.path.join(root, "biodiversity_mart_2025")).count() == 5

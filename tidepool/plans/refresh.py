@@ -25,20 +25,16 @@ from tidepool.sources.tables import (
 from tidepool.streaming.landed_stream import base_from, run_landed_stream, stream_root
 from tidepool.streaming.marts import BiodiversityMartRefresh, DensityMartRefresh
 
-VIEWS = ["ca_observations", "kelp_transect_density", "kelp_transect_absences",
-         "ca_site_registry", "regional_observations_2025", "species_abundance_2025",
-         "site_shannon_2025", "regional_sites_2025"]
-TABLES = ["kelp_site_year_mart", "biodiversity_mart_2025"]
-
-
 def refresh_all_models(spark: SparkSession, data_dir: str,
                        table_root: str | None = None) -> DataFrame:
     """Rebuild every model from the raw tables: eight session views and two
     stored marts. Returns one row per model with its kind and row count.
 
-    Both marts are written as new versions first and switched to together
-    only when both writes succeeded, so a failure leaves no table half-written
-    and the previous marts in place.
+    The marts are written as new, not yet visible versions; then every view
+    model is evaluated (its row count, all in one job). Only when all of that
+    succeeded are both marts switched to their new versions and the views
+    published, so a failing model leaves the previous marts in place and no
+    table half-written.
     """
     d = density.models(spark, data_dir)
     v = diversity.models(spark, data_dir, 2025)
@@ -59,21 +55,20 @@ def refresh_all_models(spark: SparkSession, data_dir: str,
     written = {}
     for name, (df, parts) in tables.items():
         location = mart_location(spark, table_root, name, data_dir)
-        written[name] = (location, write_version(df, location, parts), df.schema)
-    for name, (location, folder, _) in written.items():
+        written[name] = (location, write_version(df, location, parts))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("model"), F.lit("view").alias("kind"), "row_count")
+              for name, df in views.items()]
+    counts += [spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("row_count"))
+               .select(F.lit(name).alias("model"), F.lit("table").alias("kind"), "row_count")
+               for name, (_, folder) in written.items()]
+    # One job evaluates every model; a failure stops here, before any switch.
+    summary = reduce(DataFrame.unionByName, counts).collect()
+    for name, (location, folder) in written.items():
         commit_version(spark, location, folder)
     for name, df in views.items():
         publish_view(df, name)
-    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("model"), F.lit("view").alias("kind"), "row_count")
-              for name in VIEWS]
-    for name in TABLES:
-        location, _, schema = written[name]
-        counts.append(read_table(spark, location, schema)
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("model"), F.lit("table").alias("kind"),
-                              "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(summary, "model string, kind string, row_count bigint")
 
 
 def _source_key(data_dir: str) -> str:

@@ -32,9 +32,25 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.parse_landed(landed.distinct_deliveries(read_landed(spark, data_dir)))
 
 
-def landed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw observation rows of every accepted line of every delivery."""
-    return landed.accepted_rows(_classified(spark, data_dir)).select(*landed.PARSED_COLUMNS)
+def store_quarantine(classified: DataFrame, location: str) -> None:
+    """Store the rejected lines (with their reason) for the survey team."""
+    publish_table(landed.rejected_rows(classified), location)
+
+
+def quarantine_location(spark: SparkSession, table_root: str | None, data_dir: str) -> str:
+    return mart_location(spark, table_root, "landed_quarantine", data_dir)
+
+
+def landed_csv_parse(spark: SparkSession, data_dir: str,
+                     table_root: str | None = None) -> DataFrame:
+    """Typed raw observation rows of every accepted line of every delivery.
+
+    Rejected lines and files are stored, with their reason, as the landing
+    quarantine table before the accepted rows are returned.
+    """
+    classified = _classified(spark, data_dir)
+    store_quarantine(classified, quarantine_location(spark, table_root, data_dir))
+    return landed.accepted_rows(classified).select(*landed.PARSED_COLUMNS)
 
 
 def landed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +166,15 @@ def landed_upload_merge(spark: SparkSession, data_dir: str,
 
     The merged tables are stored together, partitioned by state (one folder
     per state table), as a new version that replaces the previous one only
-    once it is fully written.
+    once it is fully written. The rejected lines of the applied deliveries
+    are stored as the landing quarantine.
     """
-    merged = upsert_landed(existing_raw(spark, data_dir), read_landed(spark, data_dir))
+    landed_df = read_landed(spark, data_dir)
+    merged = upsert_landed(existing_raw(spark, data_dir), landed_df)
     location = merged_location(spark, table_root, data_dir)
     publish_table(merged, location, ["state"])
+    applied = landed.parse_landed(landed.latest_deliveries(landed_df))
+    store_quarantine(applied, quarantine_location(spark, table_root, data_dir))
     return read_table(spark, location, merged.schema)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import quality
 from tidepool.operators.quality import Rule, not_null, unique
 from tidepool.plans import density, diversity
+from tidepool.plans.density import mart_location
 from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
 from tidepool.sources.tables import publish_table, read_source, read_table, table_path
 
@@ -60,17 +61,30 @@ def _density_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def survey_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade the 37 declared assertions as pass, warn or error (no failure raised)."""
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 37 declared assertions graded pass, warn or error (lazy, not stored)."""
     return quality.validate(_density_frames(spark, data_dir), SURVEY_RULES)
 
 
+def survey_quality_report(spark: SparkSession, data_dir: str,
+                          table_root: str | None = None) -> DataFrame:
+    """Grade the 37 declared assertions, store the report and return it.
+
+    Every rule is reported whatever the others do. This job never fails on
+    the grades; :func:`run_survey_quality` is the gate that does.
+    """
+    report = quality_report(spark, data_dir)
+    location = mart_location(spark, table_root, "survey_quality_report", data_dir)
+    publish_table(report, location)
+    return read_table(spark, location, report.schema)
+
+
 def run_survey_quality(spark: SparkSession, data_dir: str, report_location: str) -> DataFrame:
     """Store the assertion report, then fail if an error rule has failures.
 
     Every rule is reported whatever the others do; warn rules never fail the run.
     """
-    report = survey_quality_report(spark, data_dir)
+    report = quality_report(spark, data_dir)
     publish_table(report, report_location)
     stored = read_table(spark, report_location, report.schema)
     quality.raise_on_error(stored)

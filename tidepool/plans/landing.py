@@ -41,16 +41,30 @@ def quarantine_location(spark: SparkSession, table_root: str | None, data_dir: s
     return mart_location(spark, table_root, "landed_quarantine", data_dir)
 
 
+def parse_and_store(spark: SparkSession, deliveries: DataFrame, location: str,
+                    quarantine: str) -> DataFrame:
+    """Parse distinct deliveries once, store every classified line at
+    ``location`` (cutting the parse out of later lineage), store the rejected
+    lines at ``quarantine`` and return the stored classified lines."""
+    classified = landed.parse_landed(deliveries)
+    publish_table(classified, location)
+    stored = read_table(spark, location, classified.schema)
+    store_quarantine(stored, quarantine)
+    return stored
+
+
 def landed_csv_parse(spark: SparkSession, data_dir: str,
                      table_root: str | None = None) -> DataFrame:
     """Typed raw observation rows of every accepted line of every delivery.
 
-    Rejected lines and files are stored, with their reason, as the landing
-    quarantine table before the accepted rows are returned.
+    The lines are parsed once and stored; rejected lines and files are
+    stored, with their reason, as the landing quarantine table.
     """
-    classified = _classified(spark, data_dir)
-    store_quarantine(classified, quarantine_location(spark, table_root, data_dir))
-    return landed.accepted_rows(classified).select(*landed.PARSED_COLUMNS)
+    stored = parse_and_store(
+        spark, landed.distinct_deliveries(read_landed(spark, data_dir)),
+        mart_location(spark, table_root, "landed_lines", data_dir),
+        quarantine_location(spark, table_root, data_dir))
+    return landed.accepted_rows(stored).select(*landed.PARSED_COLUMNS)
 
 
 def landed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +120,14 @@ def late_upload_report(spark: SparkSession, data_dir: str, threshold_days: int =
                        "lag_days"))
 
 
-def latest_accepted(landed_df: DataFrame) -> DataFrame:
+def latest_accepted(landed_df: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Accepted rows of the version each path resolves to, tagged with the
-    target state taken from the path (rows of unknown targets are dropped)."""
-    latest = landed.latest_deliveries(landed_df)
-    rows = landed.accepted_rows(landed.parse_landed(latest))
+    target state taken from the path (rows of unknown targets are dropped).
+
+    ``classified`` may hold the already parsed lines of those versions."""
+    if classified is None:
+        classified = landed.parse_landed(landed.latest_deliveries(landed_df))
+    rows = landed.accepted_rows(classified)
     return (rows.withColumn("state", landed.target_state("path"))
                 .where(F.col("state").isNotNull()))
 
@@ -124,7 +141,8 @@ def landed_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("path").alias("paths"), F.count(F.lit(1)).alias("row_count"))
 
 
-def upsert_landed(existing: DataFrame, landed_df: DataFrame) -> DataFrame:
+def upsert_landed(existing: DataFrame, landed_df: DataFrame,
+                  classified: DataFrame | None = None) -> DataFrame:
     """Merge landed files into raw rows carrying (state, path, raw columns...).
 
     Every row of a path that the landed files resolve (rows already loaded
@@ -133,7 +151,7 @@ def upsert_landed(existing: DataFrame, landed_df: DataFrame) -> DataFrame:
     original exports) and rows of other paths are kept as they are, repeats
     included, so running the merge again on its own output changes nothing.
     """
-    latest = latest_accepted(landed_df).select(*MERGED_COLUMNS)
+    latest = latest_accepted(landed_df, classified).select(*MERGED_COLUMNS)
     resolved = landed_df.select("path").where(F.col("path").isNotNull()).distinct()
     # Rows without a path can never be replaced, so they skip the join (and
     # its shuffle) altogether.
@@ -170,11 +188,13 @@ def landed_upload_merge(spark: SparkSession, data_dir: str,
     are stored as the landing quarantine.
     """
     landed_df = read_landed(spark, data_dir)
-    merged = upsert_landed(existing_raw(spark, data_dir), landed_df)
+    applied = parse_and_store(
+        spark, landed.latest_deliveries(landed_df),
+        mart_location(spark, table_root, "landed_applied_lines", data_dir),
+        quarantine_location(spark, table_root, data_dir))
+    merged = upsert_landed(existing_raw(spark, data_dir), landed_df, applied)
     location = merged_location(spark, table_root, data_dir)
     publish_table(merged, location, ["state"])
-    applied = landed.parse_landed(landed.latest_deliveries(landed_df))
-    store_quarantine(applied, quarantine_location(spark, table_root, data_dir))
     return read_table(spark, location, merged.schema)
 
 

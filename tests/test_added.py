@@ -11,8 +11,9 @@ import duckdb
 from tests.compare import assert_same_rows, rows_of, spark_rows
 from tidepool.plans import reports
 
-WS = re.compile(r"^[\s\x0b\x85   -     　]+|"
-                r"[\s\x0b\x85   -     　]+$")
+# Unicode White_Space: \t-\r, space, NEL, no-break space and the Z separators.
+_WS_CHARS = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WS = re.compile(f"^[{_WS_CHARS}]+|[{_WS_CHARS}]+$")
 RECODE = {"Southern Sea Palm (<30)": "Southern Sea Palm", "Southern Sea Palm (>30)": "Southern Sea Palm"}
 
 

@@ -214,7 +214,7 @@ def test_zero_distance_fails_the_diversity_job(spark, tmp_path):
 
 def test_padded_giant_kelp(spark, tmp_path):
     d = _edge(spark, tmp_path, [
-        ("Reef", 36.0, -121.0, 2025, "2025-07-01", 20.0, 1, "\tGiant Kelp ", 1, 5, 30.0),
+        ("Reef", 36.0, -121.0, 2025, "2025-07-01", 20.0, 1, "\tGiant Kelp\xa0", 1, 5, 30.0),
         ("Reef", 36.0, -121.0, 2025, "2025-07-01", 20.0, 1, "Wire Weed", 5, None, 30.0),
     ])
     assert density.kelp_transect_density(spark, d).count() == 1

@@ -52,7 +52,7 @@ def brute_force(deliveries):
     """(accepted rows, rejected rows, header facts) for distinct deliveries."""
     accepted, rejected, headers = [], [], []
     for did, path, content in deliveries:
-        body = content[1:] if content.startswith("﻿") else content
+        body = content[1:] if content.startswith("\ufeff") else content
         lines = body.split("\n")
         header_line = lines[0][:-1] if lines[0].endswith("\r") else lines[0]
         header = next(csv.reader([header_line]))
@@ -78,7 +78,7 @@ def brute_force(deliveries):
             accepted_lines += 1
             accepted.append((did, path, i, *[_typed(KIND[c], values[c]) for c in RAW_COLUMNS]))
         headers.append((did, path, header_ok, header == list(RAW_COLUMNS),
-                        content.startswith("﻿"), lines[0].endswith("\r"),
+                        content.startswith("\ufeff"), lines[0].endswith("\r"),
                         data_lines, accepted_lines if header_ok else 0))
     return accepted, rejected, headers
 
@@ -114,7 +114,7 @@ def test_quoted_fields_and_odd_lines(spark):
     # Made-up file text for the test: quoted commas, doubled quotes, CRLF, a BOM,
     # a blank line, a truncated line and an unparsable amount.
     header = ",".join(RAW_COLUMNS)
-    content = ("﻿" + header + "\r\n"
+    content = ("\ufeff" + header + "\r\n"
                '"Reef, North ""A""",36.5,-121.9,2025,2025-07-01,20,1,Giant Kelp,1,8,30\r\n'
                "\r\n"
                "Reef,36.5,-121.9,2025,2025-07-01,20,1,Giant Kelp\r\n"

@@ -44,7 +44,7 @@ LANDED_SCHEMA = StructType([
 # Target raw table of a landed file, from the second segment of its path.
 PATH_STATES = {"ca": "CA", "or": "OR", "wa": "WA"}
 
-_BOM = "﻿"
+_BOM = "\ufeff"
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
 _FIELD = r'"(?:[^"]|"")*"|[^,"]*'
 # A whole well-formed line: fields separated by commas.

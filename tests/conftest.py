@@ -29,8 +29,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

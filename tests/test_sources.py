@@ -90,3 +90,27 @@ def test_replace_partitions_touches_only_given_partitions(spark, tmp_path):
     replace_partitions(spark.createDataFrame([(2025, 9)], "year bigint, v bigint"), loc, ["year"])
     got = sorted(tuple(r) for r in read_table(spark, loc).select("year", "v").collect())
     assert got == [(2024, 1), (2024, 2), (2025, 9)]
+
+
+def test_work_dir_falls_back_for_a_local_session_without_setting(tmp_path):
+    import os
+    import subprocess
+    import sys
+    import textwrap
+    script = textwrap.dedent("""
+        from pyspark.sql import SparkSession
+        from tidepool.sources.tables import work_dir
+        spark = (SparkSession.builder.master("local[1]")
+                 .config("spark.ui.enabled", "false").getOrCreate())
+        first, second = work_dir(spark), work_dir(spark)
+        assert first == second and "tidepool-" in first, (first, second)
+        print("OK", first)
+    """)
+    empty_conf = tmp_path / "conf"
+    empty_conf.mkdir()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, SPARK_CONF_DIR=str(empty_conf),
+               PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True,
+                         text=True, timeout=300)
+    assert "OK" in out.stdout, out.stderr[-2000:]

@@ -52,3 +52,31 @@ def test_site_species_turnover(spark):
         want = _turnover(rows)
         got = spark_rows(reports.site_species_turnover(spark, data_dir))
         assert_same_rows(got, rows_of(want))
+
+
+def test_density_quantiles_within_rank_tolerance(spark):
+    # Transect densities and regions are checked against SQL elsewhere; here
+    # only the quantiles are checked, against a sort of each group's values.
+    from tidepool.plans import density
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    regions = {r.site_name: r.ca_region
+               for r in density.ca_region_assignment(spark, data_dir).collect()}
+    groups = {}
+    for r in density.kelp_transect_density(spark, data_dir).collect():
+        if r.stipes_per_meter is not None:
+            key = (regions.get(r.site_name, "Southern") if r.site_name is not None
+                   else "Southern", r.survey_year)
+            groups.setdefault(key, []).append(r.stipes_per_meter)
+    got = {(r.ca_region, r.survey_year): r
+           for r in reports.density_quantiles_by_region_year(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        vals.sort()
+        r, n = got[key], len(vals)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (key, q, v)
+            assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (key, q, v)

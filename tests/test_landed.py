@@ -144,3 +144,63 @@ def test_pipelines_run_on_lazily_merged_tables(spark, landed_case):
                                    landing.read_landed(spark, data_dir))
     ca = merged.where(F.col("state") == "CA").select(*RAW_COLUMNS)
     assert DensityModels(ca).site_year_mart.count() > 0
+
+
+@pytest.fixture(scope="module")
+def landed_meta(landed_case):
+    data_dir, (accepted, _, _) = landed_case
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    meta = con.execute(
+        "SELECT DISTINCT delivery_id, path, state, received_at FROM read_parquet(?)",
+        [os.path.join(data_dir, "landed_files.parquet")]).fetchall()
+    raw = {}
+    for state, table in (("CA", "algae_ca"), ("OR", "algae_or"), ("WA", "algae_wa")):
+        raw[state] = con.execute("SELECT * FROM read_parquet(?)",
+                                 [os.path.join(data_dir, f"{table}.parquet")]).fetchall()
+    latest = {}
+    for did, path, _, received in meta:
+        if path not in latest or (received, did) > latest[path]:
+            latest[path] = (received, did)
+    latest_ids = {did for _, did in latest.values()}
+    target = {"ca": "CA", "or": "OR", "wa": "WA"}
+    applied = [(target.get(r[1].split("/")[1].lower()), *r) for r in accepted if r[0] in latest_ids]
+    return data_dir, accepted, meta, raw, [a for a in applied if a[0] is not None]
+
+
+def test_late_uploads_match(spark, landed_meta):
+    data_dir, accepted, meta, _, _ = landed_meta
+    newest = {}
+    for row in accepted:
+        if row[7] is not None:
+            d = dt.date.fromisoformat(row[7])
+            newest[row[0]] = max(newest.get(row[0], d), d)
+    want = []
+    for did, path, state, received in meta:
+        if did in newest:
+            lag = (received.astimezone(dt.timezone.utc).date() - newest[did]).days
+            if lag > 90:
+                want.append((did, path, state, received, newest[did], lag))
+    got = spark_rows(landing.late_upload_report(spark, data_dir))
+    assert_same_rows(got, rows_of(want))
+
+
+def test_unknown_sites_match(spark, landed_meta):
+    data_dir, _, _, raw, applied = landed_meta
+    known = {(state, r[0]) for state, rows in raw.items() for r in rows if r[0] is not None}
+    groups = {}
+    for state, _did, path, _line, site, *_ in applied:
+        if site is not None and (state, site) not in known:
+            paths, n = groups.get((state, site), (set(), 0))
+            groups[(state, site)] = (paths | {path}, n + 1)
+    want = [(s, site, len(p), n) for (s, site), (p, n) in groups.items()]
+    got = spark_rows(landing.landed_unknown_sites(spark, data_dir))
+    assert_same_rows(got, rows_of(want))
+
+
+def test_upsert_matches(spark, landed_meta, scratch_dir):
+    data_dir, _, _, raw, applied = landed_meta
+    want = [(state, None, *r) for state, rows in raw.items() for r in rows]
+    want += [(state, path, *values) for state, _did, path, _line, *values in applied]
+    got = spark_rows(landing.landed_upload_merge(spark, data_dir, scratch_dir))
+    assert_same_rows(got, rows_of(want))

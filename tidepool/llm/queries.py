@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import contamination, sentencepiece_bpe, shards, simhash
+from tidepool.llm import contamination, html_text, language_model, licenses, quality, repeats, sentencepiece_bpe, shards, simhash, vector_search
+from tidepool.llm.storage import stored
 from tidepool.sources.tables import table_path
 
 
@@ -19,11 +20,15 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return sentencepiece_bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids, and of the text they decode to, per document."""
-    model = sentencepiece_bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    return sentencepiece_bpe.with_token_ids(docs, model, decoded_text=True).select(
+    return sentencepiece_bpe.with_token_ids(docs, tokenizer(), decoded_text=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -31,6 +36,61 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out(share: int, remainder: int) -> Column:
+    """Whether a document is kept from training: by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % share == remainder, F.lit(False))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Discriminant:
+    """The discriminant learnt from all labelled documents that are not held out; ``docs`` has statistics."""
+    known = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(docs.where(~_held_out(5, 0)).select("doc_id", "statistics").join(known, "doc_id"), "label")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; 0.3 or more predicts good quality."""
+    docs = stored(quality.with_statistics(_read(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "statistics"))
+    model = quality_model(docs, _read(spark, data_dir, "labels"))
+    return quality.with_score(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = html_text.with_main_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences stated in every document, closest first."""
+    found = licenses.with_licenses(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    ranked = F.transform(F.map_entries("licenses"), lambda e: F.struct((-e["value"]).alias("s"), e["key"].alias("license")))
+    ranked = F.array_sort(ranked)
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), ranked["license"].alias("licenses"),
+                        (-F.get(ranked, F.lit(0))["s"]).alias("best_score"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every vector whose id is divisible by 100."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under the attention model and under word frequencies."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = language_model.with_scores(docs, docs.where(~_held_out(7, 2)), tokenizer())
+    return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because a 400-byte string around them occurs again."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return repeats.without_repeats(docs, 400).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes, equal texts together."""
     dealt = shards.shard_by_bytes(_read(spark, data_dir, "documents"), 16)

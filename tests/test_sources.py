@@ -14,7 +14,7 @@ from tidepool.sources.tables import (
     read_source,
     read_survey_csv,
     read_table,
-    replace_partitions,
+    replace_rows,
 )
 
 # Made-up survey rows for the tests.
@@ -83,11 +83,12 @@ def test_failed_write_keeps_previous_version(spark, tmp_path):
     assert read_table(spark, loc).count() == 4
 
 
-def test_replace_partitions_touches_only_given_partitions(spark, tmp_path):
+def test_replace_rows_touches_only_given_years(spark, tmp_path):
     loc = str(tmp_path / "parts")
     df = spark.createDataFrame([(2024, 1), (2024, 2), (2025, 3)], "year bigint, v bigint")
     publish_table(df, loc, ["year"])
-    replace_partitions(spark.createDataFrame([(2025, 9)], "year bigint, v bigint"), loc, ["year"])
+    replace_rows(spark.createDataFrame([(2025, 9)], "year bigint, v bigint"), loc,
+                 F.col("year") == F.lit(2025), ["year"])
     got = sorted(tuple(r) for r in read_table(spark, loc).select("year", "v").collect())
     assert got == [(2024, 1), (2024, 2), (2025, 9)]
 

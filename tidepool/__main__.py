@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
+    if args.job == "survey_quality_gate" and not df.first()["publishable"]:
+        raise SystemExit("an error rule of the quality report has failures: the data is not publishable")
 
 
 if __name__ == "__main__":

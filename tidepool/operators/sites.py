@@ -16,7 +16,7 @@ from tidepool.protocol import DEFAULT_PROTOCOL, SurveyProtocol
 
 # Coordinates are averaged as decimals at this many fractional digits.
 COORD_SCALE = 10
-COORD_INTEGER_DIGITS = 6
+COORD_INTEGER_DIGITS = 10
 
 
 def exact_coordinate_mean(c: str, digits: int = 6) -> Column:

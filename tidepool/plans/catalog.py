@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import audits, density, diversity, landing, quality, refresh, reports
+from tidepool.plans import audits, density, diversity, landing, quality, reconcile, refresh, reports
 
 JOBS = {
     # density pipeline
@@ -26,6 +26,8 @@ JOBS = {
     "survey_quality_report": quality.survey_quality_report,
     "assertion_failing_rows": quality.assertion_failing_rows,
     "not_null_counts": quality.not_null_counts,
+    "survey_quality_gate": quality.survey_quality_gate,
+    "reconciled_raw_tables": reconcile.reconciled_raw_tables,
     "grain_uniqueness_report": quality.grain_uniqueness_report,
     # reports
     "region_diversity_summary_2025": reports.region_diversity_summary_2025,

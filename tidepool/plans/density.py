@@ -18,7 +18,8 @@ from tidepool.sources.tables import (
     publish_table,
     read_source,
     read_table,
-    replace_partitions,
+    replace_rows,
+    table_exists,
     table_path,
 )
 
@@ -111,13 +112,16 @@ def density_mart_year_backfill(spark: SparkSession, data_dir: str, years=(2024,
     in the stored mart; other years keep their stored rows.
 
     Site coordinates still come from every year of the site. Returns the
-    recomputed rows of ``years``.
+    stored rows of ``years``. Without a stored mart, all of it is built.
     """
     mart = models(spark, data_dir).site_year_mart
-    chosen = mart.where(F.col("survey_year").isin([int(y) for y in years]))
+    chosen = F.col("survey_year").isin([int(y) for y in years])
     location = mart_location(spark, table_root, "kelp_site_year_mart", data_dir)
-    replace_partitions(chosen, location, MART_PARTITION)
-    return chosen
+    if table_exists(spark, location):
+        replace_rows(mart.where(chosen), location, chosen, MART_PARTITION)
+    else:
+        publish_table(mart, location, MART_PARTITION)
+    return read_table(spark, location, mart.schema).where(chosen)
 
 
 def kelp_transect_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

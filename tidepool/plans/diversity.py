@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import diversity, prepare, sites
-from tidepool.protocol import DEFAULT_PROTOCOL, SurveyProtocol
+from tidepool.protocol import DEFAULT_PROTOCOL, STATE_TABLES, SurveyProtocol
 from tidepool.sources.tables import publish_table, read_state_sources, read_table
 from tidepool.plans.density import mart_location
 
@@ -44,11 +44,11 @@ class DiversityModels:
 
 
 def models(spark: SparkSession, data_dir: str, year: int | None = 2025,
-           protocol: SurveyProtocol = DEFAULT_PROTOCOL, on_zero: str | None = None
-           ) -> DiversityModels:
+           protocol: SurveyProtocol = DEFAULT_PROTOCOL, on_zero: str | None = None,
+           states=tuple(STATE_TABLES)) -> DiversityModels:
     if on_zero is None:
         on_zero = "error" if year is not None else "null"
-    return DiversityModels(read_state_sources(spark, data_dir), year, protocol, on_zero)
+    return DiversityModels(read_state_sources(spark, data_dir, states), year, protocol, on_zero)
 
 
 def regional_observations_2025(spark: SparkSession, data_dir: str) -> DataFrame:

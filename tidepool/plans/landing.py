@@ -163,9 +163,9 @@ def upsert_landed(existing: DataFrame, landed_df: DataFrame,
             .unionByName(latest))
 
 
-def existing_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def existing_raw(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES)) -> DataFrame:
     """The raw tables as loaded rows without a landing path."""
-    return raw_union(spark, data_dir).withColumn("path", F.lit(None).cast("string")).select(
+    return raw_union(spark, data_dir, states).withColumn("path", F.lit(None).cast("string")).select(
         *MERGED_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators import quality
 from tidepool.operators.quality import Rule, not_null, unique
@@ -91,6 +92,22 @@ def run_survey_quality(spark: SparkSession, data_dir: str, report_location: str)
     return stored
 
 
+def survey_quality_gate(spark: SparkSession, data_dir: str,
+                        table_root: str | None = None) -> DataFrame:
+    """Whether the density data may be published: one row, from the stored report.
+
+    Warnings never block. The command line ends in failure when it is not publishable.
+    """
+    report = survey_quality_report(spark, data_dir, table_root)
+    graded = lambda status: F.count_if(F.col("status") == F.lit(status))
+    name = F.concat_ws(".", "model", "column_name", "rule")
+    return report.agg(
+        F.count(F.lit(1)).alias("rules"), graded("pass").alias("passed"),
+        graded("warn").alias("warned"), graded("error").alias("failed"),
+        F.sort_array(F.collect_list(F.when(F.col("status") == F.lit("error"), name)))
+        .alias("failed_rules")).withColumn("publishable", F.col("failed") == F.lit(0))
+
+
 def assertion_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """California observation rows breaking a not-null rule, one row per broken rule."""
     obs = density.models(spark, data_dir).observations

@@ -21,8 +21,6 @@ DEPENDS = {
     "kelp_transect_absences": ["ca_observations", "kelp_transect_density"],
     "ca_site_registry": ["ca_observations"],
     "ca_region_assignment": ["ca_site_registry"],
-    "kelp_site_year_mart": ["kelp_transect_density", "kelp_transect_absences",
-                            "ca_site_registry"],
     "regional_observations_2025": [],
     "species_abundance_2025": ["regional_observations_2025"],
     "species_relative_abundance_2025": ["species_abundance_2025"],
@@ -34,7 +32,6 @@ DEPENDS = {
                                 "ca_region_assignment"],
     "kelp_occupancy_by_region_year": ["kelp_transect_occupancy"],
     "kelp_density_by_region_year": ["kelp_transect_density", "ca_region_assignment"],
-    "top_kelp_sites_by_year": ["kelp_site_year_mart"],
     "top_diverse_sites_2025": ["biodiversity_mart_2025"],
     "region_diversity_summary_2025": ["biodiversity_mart_2025"],
     "site_diversity_change": ["multi_year_site_diversity"],
@@ -42,13 +39,9 @@ DEPENDS = {
     "dominant_species_2025": ["species_abundance_2025"],
     "state_species_totals_2025": ["species_abundance_2025"],
     "effort_correction_effect_2025": ["regional_observations_2025"],
-    "kelp_density_vs_diversity": ["multi_year_site_diversity", "kelp_site_year_mart"],
     "site_coordinate_mart_mismatch": ["ca_site_registry", "regional_sites_2025"],
     "not_null_counts": [],
     "assertion_failing_rows": ["ca_observations"],
-    "survey_quality_report": ["kelp_site_year_mart"],
-    "grain_uniqueness_report": ["kelp_site_year_mart", "species_abundance_2025",
-                                "site_shannon_2025", "biodiversity_mart_2025"],
     "west_coast_raw_union": [],
     "site_name_collisions": ["west_coast_raw_union"],
     "site_name_variants": ["west_coast_raw_union"],

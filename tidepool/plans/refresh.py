@@ -3,7 +3,9 @@ with mart refresh, and year backfills."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +15,20 @@ from tidepool.operators import diversity as div_ops
 from tidepool.operators.occupancy import MART_SCHEMA as DENSITY_MART_SCHEMA
 from tidepool.plans import density, diversity
 from tidepool.plans.density import MART_PARTITION, mart_location
+from tidepool.protocol import STATE_TABLES
 from tidepool.sources.tables import (
+    _fs,
     commit_version,
     publish_view,
-    read_state_sources,
     read_table,
     table_exists,
     table_path,
     write_version,
 )
-from tidepool.streaming.landed_stream import base_from, run_landed_stream, stream_root
+from tidepool.streaming.landed_stream import LandedStore, base_from, run_landed_stream, stream_root
 from tidepool.streaming.marts import BiodiversityMartRefresh, DensityMartRefresh
 
+
 def refresh_all_models(spark: SparkSession, data_dir: str,
                        table_root: str | None = None) -> DataFrame:
     """Rebuild every model from the raw tables: eight session views and two
@@ -62,7 +66,9 @@ def refresh_all_models(spark: SparkSession, data_dir: str,
     counts += [spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("model"), F.lit("table").alias("kind"), "row_count")
                for name, (_, folder) in written.items()]
-    # One job evaluates every model; a failure stops here, before any switch.
+    # Every column of every model is computed; a failure stops here, before any switch.
+    for df in views.values():
+        df.write.format("noop").mode("overwrite").save()
     summary = reduce(DataFrame.unionByName, counts).collect()
     for name, (location, folder) in written.items():
         commit_version(spark, location, folder)
@@ -75,6 +81,24 @@ def _source_key(data_dir: str) -> str:
     return os.path.abspath(data_dir) if "://" not in data_dir else data_dir
 
 
+def table_id(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES)) -> str:
+    """A digest of the raw tables' files, their sizes and times: it changes when a table is replaced."""
+    files = []
+    for state in states:
+        fs, path = _fs(spark, table_path(data_dir, STATE_TABLES[state]))
+        for f in fs.listStatus(path):
+            files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
+
+
+def _follow_base(store: LandedStore, location: str, base_id: str,
+                 build: Callable[[LandedStore], None]) -> None:
+    """Build a streamed mart in full when there is none, or the original tables have changed."""
+    if not (table_exists(store.spark, location) and store.follows(base_id)):
+        build(store)
+        store.mark_base(base_id)
+
+
 def landed_upload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into the raw tables (checkpointed, restartable),
     store a snapshot of the three merged tables and return its rows: state,
@@ -97,9 +121,10 @@ def kelp_mart_stream_refresh(spark: SparkSession, data_dir: str,
     location = f"{root}/kelp_site_year_mart" if table_root is None else \
         mart_location(spark, table_root, "kelp_site_year_mart_streamed")
     refresh = DensityMartRefresh(location)
-    if not table_exists(spark, location):
-        refresh.full(density.ca_raw(spark, data_dir))
-    run_landed_stream(spark, source, root, base_from(spark, data_dir), [refresh])
+    base = base_from(spark, data_dir, ("CA",))
+    _follow_base(LandedStore(spark, root, base), location, table_id(spark, data_dir, ("CA",)),
+                 lambda store: refresh.full(store.merged_sources()["CA"]))
+    run_landed_stream(spark, source, root, base, [refresh])
     return read_table(spark, location, DENSITY_MART_SCHEMA)
 
 
@@ -113,7 +138,8 @@ def biodiversity_mart_stream_refresh(spark: SparkSession, data_dir: str,
     location = f"{root}/biodiversity_mart_2025" if table_root is None else \
         mart_location(spark, table_root, "biodiversity_mart_2025_streamed")
     refresh = BiodiversityMartRefresh(location, 2025)
-    if not table_exists(spark, location):
-        refresh.full(read_state_sources(spark, data_dir))
-    run_landed_stream(spark, source, root, base_from(spark, data_dir), [refresh])
+    base = base_from(spark, data_dir)
+    _follow_base(LandedStore(spark, root, base), location, table_id(spark, data_dir),
+                 lambda store: refresh.full(store.merged_sources()))
+    run_landed_stream(spark, source, root, base, [refresh])
     return div_ops.order_sites(read_table(spark, location).select(*div_ops.MART_COLUMNS))

@@ -185,7 +185,7 @@ def top_kelp_sites_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def kelp_density_vs_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Giant Kelp density beside algal diversity for each California site-year."""
-    div = (diversity.models(spark, data_dir, None).mart
+    div = (diversity.models(spark, data_dir, None, states=("CA",)).mart
            .where((F.col("state") == F.lit("CA")) & F.col("site_name").isNotNull()))
     kelp = (density.models(spark, data_dir).site_year_mart
             .where(~F.col("is_absence_record"))
@@ -207,7 +207,7 @@ def kelp_density_vs_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_coordinate_mart_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry (all years, 6 dp) against 2025 diversity-mart coordinates per CA site."""
     reg = density.models(spark, data_dir).site_registry.where(F.col("site_name").isNotNull())
-    cur = (diversity.models(spark, data_dir, 2025).regional_sites
+    cur = (diversity.models(spark, data_dir, 2025, states=("CA",)).regional_sites
            .where((F.col("state") == F.lit("CA")) & F.col("site_name").isNotNull()))
     j = reg.select("site_name", F.col("latitude").alias("registry_latitude"),
                    F.col("longitude").alias("registry_longitude")).join(

@@ -8,7 +8,7 @@ from tidepool.sources.tables import (
     read_state_sources,
     read_survey_csv,
     read_table,
-    replace_partitions,
+    replace_rows,
     table_path,
     union_sources,
     work_dir,
@@ -16,6 +16,6 @@ from tidepool.sources.tables import (
 
 __all__ = [
     "publish_table", "publish_view", "raw_union", "read_source", "read_state_sources",
-    "read_survey_csv", "read_table", "replace_partitions", "table_path", "union_sources",
+    "read_survey_csv", "read_table", "replace_rows", "table_path", "union_sources",
     "work_dir",
 ]

@@ -46,16 +46,18 @@ PATH_STATES = {"ca": "CA", "or": "OR", "wa": "WA"}
 
 _BOM = "\ufeff"
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so that long fields need no stack; text with other quotes stays as written.
+_QUOTED = r'"(?:[^"]|"")*+"'
+_FIELD = rf'{_QUOTED}(?=,|\z)|[^,]*+'
 # A whole well-formed line: fields separated by commas.
-_LINE = rf'^(?:{_FIELD})(?:,(?:{_FIELD}))*$'
+_LINE = rf'\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'
 # Each field, found after the start of the line or after a comma.
 _FIELD_AT = rf'(?<=^|,)({_FIELD})'
 
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_SHORT_INTEGER = r"^[+-]?[0-9]{1,18}$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_SHORT_INTEGER = r"^[+-]?[0-9]{1,18}\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _KIND = {
     "Site": "text", "Latitude": "decimal", "Longitude": "decimal", "Year": "integer",
@@ -93,7 +95,7 @@ def distinct_deliveries(landed: DataFrame) -> DataFrame:
 def target_state(path: str | Column = "path") -> Column:
     """State code of the raw table a landed path belongs to (NULL if none)."""
     p = F.col(path) if isinstance(path, str) else path
-    segment = F.lower(F.split(p, "/").getItem(1))
+    segment = F.lower(F.get(F.split(p, "/"), F.lit(1)))
     out = None
     for seg, state in PATH_STATES.items():
         cond = segment == F.lit(seg)
@@ -128,8 +130,8 @@ def _fields(line: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= F.lit(2))
-    inner = F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"')
+    quoted = f.startswith('"') & f.rlike(rf"\A{_QUOTED}\z")
+    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(f)
 
 

@@ -6,9 +6,8 @@ columns drift in type fails loudly instead of being silently re-typed.
 Stored tables (the marts) live under a root folder. Every full write goes to a
 fresh version folder and becomes visible only when a small pointer file is
 switched to it, so readers never see a half-written table and a failed
-refresh leaves the previous version in place. Partition-level replacement
-(for backfills) uses Spark's dynamic partition overwrite inside the current
-version.
+refresh leaves the previous version in place. Replacing part of a table writes
+a new version as well, from the rows that stay and the new ones.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
@@ -82,9 +81,9 @@ def union_sources(frames: dict[str, DataFrame], tag_col: str = "state") -> DataF
     return reduce(lambda a, b: a.unionByName(b), tagged)
 
 
-def raw_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw rows of the three states with a leading ``state`` tag."""
-    stacked = union_sources(read_state_sources(spark, data_dir))
+def raw_union(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES)) -> DataFrame:
+    """All raw rows of the states with a leading ``state`` tag."""
+    stacked = union_sources(read_state_sources(spark, data_dir, states))
     return stacked.select("state", *RAW_COLUMNS)
 
 
@@ -156,12 +155,21 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Replace a small file in one step: readers see the old text or the new one."""
+    fresh = f"{path}.{uuid.uuid4().hex}"
+    fs, p = _fs(spark, fresh)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    target = fs.makeQualified(hadoop.Path(path))
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(p), target, how)
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
@@ -216,20 +224,10 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return current_version(spark, location) is not None
 
 
-def replace_partitions(df: DataFrame, location: str, partition_by: list[str]) -> None:
-    """Replace, in the current version, exactly the partitions ``df`` holds.
+def replace_rows(df: DataFrame, location: str, replaced: Column, partition_by: list[str]) -> None:
+    """Replace the stored rows for which ``replaced`` is true by ``df``; others stay.
 
-    Uses dynamic partition overwrite: partitions absent from ``df`` keep their
-    files. Creates the table when there is none yet.
+    The result is a new version, so readers and a failed run keep the old one.
     """
-    spark = df.sparkSession
-    folder = current_version(spark, location)
-    if folder is None:
-        publish_table(df, location, partition_by)
-        return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).save(folder)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    kept = read_table(df.sparkSession, location, df.schema).where(~F.coalesce(replaced, F.lit(False)))
+    publish_table(kept.unionByName(df), location, partition_by)

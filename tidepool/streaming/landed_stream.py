@@ -41,7 +41,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidepool.plans.landing import MERGED_COLUMNS, existing_raw
 from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
 from tidepool.sources import landed
-from tidepool.sources.tables import _fs, publish_table, work_dir
+from tidepool.sources.tables import _read_text, _write_text, _fs, publish_table, work_dir
 
 _PARTS = [StructField("batch", LongType()), StructField("attempt", StringType())]
 VERSION_SCHEMA = StructType([
@@ -107,7 +107,17 @@ class LandedStore:
         fs, p = _fs(self.spark, f"{self._dir('versions')}/batch={batch_id}")
         if not fs.exists(p):
             return False
-        return any(s.getPath().getName().startswith("attempt=") for s in fs.listStatus(p))
+        # Spark makes an attempt's folder when its write starts and marks it when all files are there.
+        return any(self._exists(f"{s.getPath().toString()}/_SUCCESS") for s in fs.listStatus(p)
+                   if s.getPath().getName().startswith("attempt="))
+
+    def refreshed(self, batch_id: int) -> bool:
+        """Whether everything that depends on the store was refreshed after this batch."""
+        return self._exists(f"{self._dir('refreshed')}/{batch_id}")
+
+    def mark_refreshed(self, batch_id: int) -> None:
+        fs, p = _fs(self.spark, f"{self._dir('refreshed')}/{batch_id}")
+        fs.mkdirs(p)
 
     def current_versions(self, before: int | None = None) -> DataFrame:
         """Per path, the (delivery_id, batch, attempt) that the store resolves to."""
@@ -133,6 +143,13 @@ class LandedStore:
         m = self.merged()
         return {s: m.where(F.col("state") == F.lit(s)).select(*RAW_COLUMNS) for s in STATE_TABLES}
 
+    def follows(self, base_id: str) -> bool:
+        """Whether the marts beside this store were last built over these original tables."""
+        return _read_text(self.spark, f"{self.root}/_BASE") == base_id
+
+    def mark_base(self, base_id: str) -> None:
+        _write_text(self.spark, f"{self.root}/_BASE", base_id)
+
     def snapshot(self, location: str) -> str:
         """Store the merged raw tables (partitioned by state, one folder per
         state table) as a new version at ``location``; reads of the snapshot
@@ -212,9 +229,13 @@ def run_landed_stream(spark: SparkSession, source: str, root: str, base: DataFra
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed = store.apply(batch, batch_id)
         if changed is None:
-            return
+            if store.refreshed(batch_id):
+                return
+            # The run stopped between the batch and its refreshes: refresh every site.
+            changed = store.merged().select("state", "Site", "Year").distinct()
         for refresh in refreshers:
             refresh(store, changed)
+        store.mark_refreshed(batch_id)
 
     reader = spark.readStream.schema(landed.LANDED_SCHEMA)
     if max_files_per_trigger:
@@ -238,6 +259,6 @@ def run_landed_stream(spark: SparkSession, source: str, root: str, base: DataFra
     return store
 
 
-def base_from(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_from(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES)) -> DataFrame:
     """The original raw tables of ``data_dir`` as store base rows (no path)."""
-    return existing_raw(spark, data_dir)
+    return existing_raw(spark, data_dir, states)

@@ -46,9 +46,10 @@ def test_segments_hold_every_window_once_under_a_key_of_its_own():
     assert not maybe.all() and seen == [w for t in texts for w in windows(t, 40)]
 
 
-@pytest.mark.parametrize("batch", [1 << 20, 100])
-def test_table(spark, odd_rows, no_docs, monkeypatch, batch):
+@pytest.mark.parametrize(("batch", "segments"), [(1 << 20, 50_000), (100, 50_000), (1 << 20, 3)])
+def test_table(spark, odd_rows, no_docs, monkeypatch, batch, segments):
     monkeypatch.setattr(repeats, "BATCH_BYTES", batch)
+    monkeypatch.setattr(repeats, "MOST_SEGMENTS", segments)
     rng = random.Random(8)
     passage = invented_words(rng, 40)
     rows = [*odd_rows, *[(2000 + i, f"{invented_words(rng, rng.randint(0, 30))} {passage} {invented_words(rng, 20)}", None, None, 0) for i in range(25)]]

@@ -6,7 +6,8 @@ same key form a segment. Keys that occur once are done; the segments of all othe
 are compared exactly: a task sorts the suffixes of its segments, takes their
 Burrows-Wheeler transform, and extends suffix intervals backwards breadth-first, which
 yields common-prefix lengths in increasing order, up to ``length``. Boundaries not
-reached by then lie inside a repeated window.
+reached by then lie inside a repeated window. A key with too many different segments for
+one task is settled by counting digests of its windows instead, spread over all tasks.
 
 Results depend on a text alone, so all rows are keyed by a digest of their text and
 copies of a text or segment are counted, not moved.
@@ -28,6 +29,8 @@ from tidepool.llm.storage import stored
 
 #: Bytes of segments that a task compares at a time; a key's segments stay together.
 BATCH_BYTES = 3 << 20
+#: Different segments of a key that one task compares, at most.
+MOST_SEGMENTS = 50_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -227,6 +230,25 @@ def _compare(length: int):
     return run
 
 
+def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Covered byte ranges of segments, as ``_compare`` finds them, by counting each window's digest."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, segment, weight, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                number = len(text) - length + 1
+                digests = [xxhash.xxh3_128_digest(text[i : i + length]) for i in range(number)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v] * number, pa.int64()) for v in (key, segment, weight)]
+                    + [pa.array(range(number), pa.int64()), pa.array(digests, pa.binary())],
+                    names=["key", "segment", "weight", "first", "window"])
+
+    single = stored(pieces.dropDuplicates(["key", "segment"]).mapInArrow(
+        windows, "key long, segment long, weight long, first long, window binary"))
+    again = single.groupBy("window").agg(F.sum("weight").alias("n")).where("n > 1").select("window")
+    return single.join(again, "window", "left_semi").select("key", "segment", "first", (F.col("first") + length).alias("last"))
+
+
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """``digest`` and ``spans``: byte ranges of each text that lie in repeated strings of ``length`` bytes.
 
@@ -252,15 +274,22 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     again = filed.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("maybe").alias("maybe")).where("n > 1 or maybe").select("key")
     shared = stored(filed.join(again, "key", "left_semi").groupBy("digest", "key", "start", "windows", "segment").agg(F.count("*").alias("copies")))
 
-    segments = shared.groupBy("key", "segment", "windows").agg(
-        F.sum("copies").alias("weight"), F.min(F.struct("digest", "start")).alias("place"))
+    segments = stored(shared.groupBy("key", "segment", "windows").agg(
+        F.sum("copies").alias("weight"), F.min(F.struct("digest", "start")).alias("place")))
+    crowded = segments.groupBy("key").count().where(F.col("count") > MOST_SEGMENTS).select("key")
     wanted = segments.groupBy(F.col("place.digest").alias("digest")).agg(
         F.collect_list(F.struct("key", "segment", "weight", (F.col("place.start") + 1).alias("at"), (F.col("windows") + length - 1).alias("size"))).alias("parts"))
     sources = texts.mapInArrow(_first_copies, texts.schema)
     pieces = sources.join(wanted, "digest").select(F.col("text").cast("binary").alias("text"), F.explode("parts").alias("p")).select(
         "p.key", "p.segment", "p.weight", F.substring("text", F.col("p.at").cast("int"), F.col("p.size").cast("int")).alias("piece"))
+    counted = None
+    if not crowded.isEmpty():
+        pieces = stored(pieces)
+        counted = _count_windows(pieces.join(crowded, "key", "left_semi").select(*pieces.columns), length)
+        pieces = pieces.join(crowded, "key", "left_anti").select(*pieces.columns)
     compared = pieces.repartition("key").sortWithinPartitions("key", "segment").mapInArrow(
         _compare(length), "key long, segment long, first long, last long")
+    compared = compared if counted is None else compared.unionByName(counted)
     return shared.join(compared, ["key", "segment"]).groupBy("digest").agg(
         F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")))).alias("spans"))
 

@@ -20,6 +20,16 @@ def test_centroids_are_balanced_and_found():
     assert hits >= 450
 
 
+def test_centroids_of_separate_groups_are_found():
+    rng = np.random.default_rng(1)
+    for groups, each in ((40, 30), (60, 12), (5, 200)):
+        centres = (100 * rng.normal(size=(groups, 1, 16)) + rng.normal(size=(groups, each, 16))).reshape(-1, 16)
+        graph = CentroidGraph(centres)
+        for q in centres[::7] + 0.1:
+            want = np.argsort(((centres - q) ** 2).sum(axis=1))[:5]
+            assert len({i for _, i in graph.nearest(q, 5)} & set(want.tolist())) >= 4
+
+
 def test_table(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(2500, 12)).tolist()

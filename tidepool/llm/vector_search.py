@@ -57,20 +57,27 @@ def balanced_centroids(sample: np.ndarray, most: int, seed: int = 0) -> np.ndarr
 
 
 class CentroidGraph:
-    """Centroids linked to their nearest others, searched best-first from a few starts."""
+    """Centroids linked to their nearest others, searched best-first from a few starts.
+
+    Groups of centroids far from all others may have no links to them. So every centroid
+    is a start or has one among its nearest, and a search begins near its goal.
+    """
 
     def __init__(self, centres: np.ndarray, links: int = 24):
         self.centres = centres
         squares = (centres**2).sum(axis=1)
-        self.links = []
+        self.links, starts = [], set()
         for start in range(0, len(centres), 1024):
             far = squares - 2 * centres[start : start + 1024] @ centres.T
             take = min(links + 1, len(centres))
-            self.links += np.argpartition(far, take - 1, axis=1)[:, :take].tolist()
-        for i, near in enumerate([list(n) for n in self.links]):  # both ways, so that all can be reached
+            self.links += np.argpartition(far, sorted({min(8, take - 1), take - 1}), axis=1)[:, :take].tolist()
+        for i, near in enumerate(self.links):
+            if starts.isdisjoint(near[:8]):
+                starts.add(i)
+        for i, near in enumerate([list(n) for n in self.links]):
             for j in near:
                 self.links[j].append(i)
-        self.starts = np.unique(np.linspace(0, len(centres) - 1, 16).astype(int)).tolist()
+        self.starts = sorted(starts)
 
     def nearest(self, point: np.ndarray, most: int) -> list[tuple[float, int]]:
         """(distance, number) of about the ``most`` nearest centroids, nearest first."""
@@ -79,7 +86,7 @@ class CentroidGraph:
         far = np.sqrt(((self.centres[self.starts] - point) ** 2).sum(axis=1)).tolist()
         open_ = list(zip(far, self.starts, strict=True))
         heapq.heapify(open_)
-        best = [(-d, i) for d, i in open_]
+        best = [(-d, i) for d, i in heapq.nsmallest(width, open_)]
         heapq.heapify(best)
         while open_:
             distance, i = heapq.heappop(open_)

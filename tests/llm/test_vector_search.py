@@ -51,3 +51,22 @@ def test_table(spark):
     assert [i for _, i, _ in got[100]] == [7, *range(101, 110)]
     assert set(got) == set(range(0, 2500, 100)) and found >= 0.9 * 250
     assert nearest_neighbours(table.limit(0), table, 10).count() == 0
+
+
+def test_lone_vectors_and_small_groups_get_all_answers(spark):
+    rng = np.random.default_rng(5)
+    lone = 1000 * rng.normal(size=(40, 12))
+    groups = (300 * rng.normal(size=(100, 1, 12)) + 0.01 * rng.normal(size=(100, 4, 12))).reshape(-1, 12)
+    points = np.concatenate([lone, groups, rng.normal(size=(1500, 12))])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    got: dict[int, set] = {}
+    for r in nearest_neighbours(table, table.where("vec_id < 440"), 10).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert [len(got.get(q, ())) for q in range(440)] == [10] * 440
+    found = 0
+    for q in range(440):
+        far = ((points - points[q]) ** 2).sum(axis=1)
+        found += len(got[q] & set(np.argsort(far)[1:11].tolist()))
+    assert found >= 0.9 * 4400
+    few = nearest_neighbours(table.where("vec_id < 7"), table.where("vec_id < 7"), 10)
+    assert few.count() == 7 * 6

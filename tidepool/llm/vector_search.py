@@ -3,8 +3,9 @@
 Centroids come from a bounded sample, splitting clusters until none is much larger than
 the others. Every vector is filed under its nearest centroid, and under others that are
 nearly as close. A query walks a graph of the centroids, held in memory by each task, to
-the nearest ones, and keeps the lists whose centroid is not much farther than the
-closest. Lists and queries meet by list number; equal vectors are stored once.
+the nearest ones, reads lists until they hold many more vectors than are wanted, and
+then those whose centroid is not much farther. Lists and queries meet by list number;
+equal vectors are stored once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from tidepool.llm.storage import stored
 SAMPLE = 40_000
 #: Vectors of a list that one task compares; longer lists are dealt over several.
 LIST_ROWS = 20_000
+#: A query's lists hold this many times the wanted vectors before distance ends the search,
+#: and are this many at least.
+AMPLE, LEAST_LISTS = 10, 8
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -105,6 +109,29 @@ class CentroidGraph:
         return sorted((-d, i) for d, i in best)[:most]
 
 
+def _filed(points: np.ndarray, centres: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and distances of the ``copies`` nearest centroids of each point, in no order."""
+    far = np.sqrt(np.maximum(0, (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T))
+    take = min(copies, len(centres))
+    near = np.argpartition(far, take - 1, axis=1)[:, :take]
+    return near, np.take_along_axis(far, near, axis=1)
+
+
+def lists_to_read(graph: CentroidGraph, held: np.ndarray, point: np.ndarray, probes: int, ratio: float, ample: int) -> list[int]:
+    """The lists a query looks into; together they hold ``ample`` vectors, or all there are.
+
+    ``held`` counts each vector once, under its nearest centroid.
+    """
+    near = graph.nearest(point, probes)
+    far, lists = np.array([d for d, _ in near]), np.array([i for _, i in near])
+    sums = np.cumsum(held[lists])
+    if sums[-1] < ample:
+        lists = np.argsort(((graph.centres - point) ** 2).sum(axis=1), kind="stable")
+        return lists[: np.searchsorted(np.cumsum(held[lists]), ample) + 1].tolist()
+    enough = np.searchsorted(sums, ample)
+    return lists[(far <= ratio * far[enough] + 1e-9) | (np.arange(len(lists)) < LEAST_LISTS)].tolist()
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
@@ -118,9 +145,10 @@ def nearest_neighbours(
     Both tables have ``id_col`` and ``vector_col``. A query's own row, by id, is no
     answer; ties go to the smaller id. Rows with a NULL id, and vectors that are NULL,
     zero, hold NULL or non-finite components, or are not of the most common length take
-    no part. Each query looks into at most ``probes`` lists whose centroid is within
-    ``probe_ratio`` of the nearest one; a vector is filed under at most ``copies``
-    centroids within ``copy_ratio``.
+    no part. Each query has k answers if there are as many other vectors. It looks into the
+    nearest lists that hold many times k vectors, and into others, up to ``probes`` in all,
+    whose centroid is within ``probe_ratio`` of the farthest of these; a vector is filed
+    under at most ``copies`` centroids within ``copy_ratio``.
     """
     spark = vectors.sparkSession
     clean = lambda df: df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("v")).where(
@@ -145,27 +173,33 @@ def nearest_neighbours(
     parts = max(1, -(-number * copies // (len(centres) * LIST_ROWS)))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = shared.value
-        squares = (centres**2).sum(axis=1)
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                points = _matrix(part.column(0))
-                far = np.sqrt(np.maximum(0, (points**2).sum(axis=1)[:, None] + squares - 2 * points @ centres.T))
-                take = min(copies, len(centres))
-                near = np.argpartition(far, take - 1, axis=1)[:, :take]
-                own = np.take_along_axis(far, near, axis=1)
+                near, own = _filed(_matrix(part.column(0)), shared.value, copies)
                 row, column = np.nonzero(own <= copy_ratio * own.min(axis=1, keepdims=True) + 1e-9)
                 chosen = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(near[row, column]), *chosen.columns], names=["list", "v", "ids"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                near, own = _filed(_matrix(batch.column(0).slice(start, 2000)), shared.value, copies)
+                held += np.bincount(near[np.arange(len(near)), own.argmin(axis=1)], minlength=len(held))
+        lists = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(lists), pa.array(held[lists])], names=["list", "held"])
+
+    sizes = distinct.select("v").mapInArrow(count, "list long, held long").groupBy("list").agg(F.sum("held").alias("held")).toArrow()
+    held = np.zeros(len(centres), np.int64)
+    held[sizes["list"].to_numpy()] = sizes["held"].to_numpy()
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = CentroidGraph(shared.value)
         for batch in batches:
             row, lists = [], []
             for i, point in enumerate(_matrix(batch.column(0))):
-                near = graph.nearest(point, probes)
-                chosen = [j for d, j in near if d <= probe_ratio * near[0][0] + 1e-9]
+                chosen = lists_to_read(graph, held, point, probes, probe_ratio, AMPLE * (k + 1))
                 row += [i] * len(chosen)
                 lists += chosen
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int64()), batch.column(0).take(pa.array(row, pa.int64()))], names=["list", "q"])

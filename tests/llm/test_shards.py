@@ -32,3 +32,15 @@ def test_table(odd_docs, odd_rows, no_docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and set(slots) <= set(range(4))
     assert all(len(h) == 1 for h in homes.values())
     assert shard_by_bytes(no_docs).count() == 0
+
+
+def test_a_frequent_text_leaves_the_other_shards_equal(spark):
+    texts = ["the same text " * 50] * 1000 + [f"text {i} " * 40 for i in range(4000)]
+    rows = shard_by_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 16).collect()
+    held, homes = [0] * 16, defaultdict(set)
+    for r in rows:
+        held[r.shard] += r.size
+        homes[r.text_crc32].add(r.shard)
+    assert all(len(h) == 1 for h in homes.values())
+    *others, largest = sorted(held)
+    assert largest >= 1000 * 701 and others[-1] <= 1.02 * others[0]

@@ -1,9 +1,10 @@
 """Deal documents into shards of nearly equal bytes, keeping equal texts together.
 
 Texts are grouped by a hash of their content; hash ranges, in order, are the atomic
-groups. The smallest shard capacity that fits them into the wanted number of
-contiguous runs is found by binary search with a greedy check, and the ranges are
-cut there. All rows are handled by DataFrame expressions; only the sizes of the
+groups. A group larger than an equal share gets a shard of its own. The smallest shard
+capacity that fits the others into contiguous runs, one for each remaining shard, is
+found by binary search with a greedy check, and the ranges are cut within it as evenly
+as they can be. All rows are handled by DataFrame expressions; only the sizes of the
 hash ranges, at most ``RANGES`` numbers, reach the driver.
 """
 
@@ -39,7 +40,10 @@ def greedy_cuts(ends: list[int], capacity: int, most: int) -> list[int] | None:
 
 
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """Ends of at most ``shards`` contiguous runs whose largest total is as small as possible."""
+    """Ends of at most ``shards`` contiguous runs whose largest total is as small as possible.
+
+    Within that limit every run ends nearest to an equal share of what is left.
+    """
     ends = list(accumulate(sizes))
     if not ends:
         return []
@@ -50,7 +54,30 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
             low = middle + 1
         else:
             high = middle
-    return greedy_cuts(ends, low, shards)
+    # The earliest end of each run that leaves no more than the later runs can hold.
+    earliest = [len(ends) - c for c in reversed(greedy_cuts(list(accumulate(reversed(sizes))), low, shards))][1:] + [len(ends)]
+    earliest = [0] * (shards - len(earliest)) + earliest
+    cuts, done = [], 0
+    while done < len(ends):
+        base = ends[done - 1] if done else 0
+        share = base + (ends[-1] - base) / (shards - len(cuts))
+        first, last = max(done + 1, earliest[len(cuts)]), bisect_right(ends, base + low)
+        done = min(max(first, bisect_right(ends, share)), last)
+        if done < last and ends[done] - share < share - ends[done - 1]:
+            done += 1
+        cuts.append(done)
+    return cuts
+
+
+def own_shards(sizes: dict[int, int], shards: int) -> list[int]:
+    """Groups, largest first, that are larger than an equal share of all that is not larger still."""
+    left, large = sum(sizes.values()), []
+    for group in sorted(sizes, key=lambda g: (-sizes[g], g))[: shards - 1]:
+        if sizes[group] * (shards - len(large)) <= left:
+            break
+        large.append(group)
+        left -= sizes[group]
+    return large
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,10 +96,13 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
         F.shiftrightunsigned(F.xxhash64(text), 48).cast("int").alias("range"),
     ))
     held = {r["range"]: r["bytes"] for r in rows.groupBy("range").agg(F.sum("size").alias("bytes")).collect()}
-    order = sorted(held)
-    cuts = minimax_cuts([held[r] for r in order], shards)
+    large = own_shards(held, shards)
+    order = sorted(held.keys() - set(large))
+    cuts = minimax_cuts([held[r] for r in order], shards - len(large))
     firsts = [order[c] for c in cuts if c < len(order)]
-    shard = sum(((F.col("range") >= F.lit(r)).cast("int") for r in firsts), F.lit(0))
+    shard = sum(((F.col("range") >= F.lit(r)).cast("int") for r in firsts), F.lit(len(large)))
+    for i, r in enumerate(large):
+        shard = F.when(F.col("range") == F.lit(r), F.lit(i)).otherwise(shard)
 
     part = F.pmod(F.xxhash64(id_col, "text_crc32", "size"), F.lit(PARTS)).cast("int")
     dealt = rows.withColumn("shard", shard).withColumn("part", part)

@@ -29,6 +29,21 @@ def test_pages(page, want):
     assert main_text(page) == want
 
 
+ALL = " ".join(["Title", *PARAGRAPHS])
+LONG = " ".join(PARAGRAPHS * 7)
+ITEMS = [f"item {i}" for i in range(60)]
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    # unwanted elements without an end tag
+    (f'<body><div><h1>Title</h1><p class="notice">Note{BODY}</div>', ALL.replace("Title", "Title Note")),
+    (f'<body><div><nav><a href="/">Home</a></div><div><h1>Title</h1>{BODY}</div>', ALL),
+    (f'<body><table><tr><td class="menu">Menu<td><h1>Title</h1>{BODY}</table>', ALL),
+])
+def test_whole_article(page, want):
+    assert main_text(page) == want
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<b>", "</div>", "<div>", "<article>", "</article>", "<li>", "<a href=q>", "</a>", "<!--", "-->", "<", "&amp", "é w ", "text "])))
 def test_any_markup(parts):

@@ -1,15 +1,16 @@
 """Extract a page's main text by composite text density.
 
-Elements that never hold article text are left out while the tree is built. Every
-other node gets a density: its characters per tag, lowered by the share of its
-characters and tags inside links. The node whose children's densities add up to the
-most is the core of the article; the path from it to the body sets the threshold up to
-which enclosing nodes still belong to it.
+Elements whose tag or name marks something beside the article are left out, unless they
+hold it. Every other node gets a density: its characters per tag, lowered by the share of
+its characters and tags inside links. The node whose children's densities add up to the
+most is the core of the article; the least density on the path from it to the body is the
+threshold. The article is the element that holds the core, the title and every block
+beside them that reaches the threshold.
 """
 
 from __future__ import annotations
 
-import re
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
 from math import e, log
 
@@ -19,9 +20,16 @@ from pyspark.sql import DataFrame
 from tidepool.llm.batches import with_text_columns
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas menu dialog".split())
-#: Words in a class, id or role that mark something other than the article.
+#: Elements without text to read.
+SKIPPED = frozenset("head script style noscript template select textarea iframe object svg canvas".split())
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements beside an article, unless the page is laid out within them.
+BESIDE = frozenset("nav footer aside form button menu dialog".split())
+#: Elements that names do not rule out: names of headings come from their text.
+UNNAMED = frozenset("body html main article p h1 h2 h3 h4 h5 h6".split())
+#: Characters outside an element up to which the page is taken to be within it.
+LITTLE = 200
+#: Parts of a class, id or role that, when it has no others, mark something other than the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments discussion respond replies disqus share sharing social "
@@ -35,20 +43,20 @@ SCOPES = frozenset("ul ol dl table tbody thead tfoot tr article section div body
 class Node:
     """An element: its parts in order (texts and nodes) and totals of characters and tags, in and out of links."""
 
-    __slots__ = ("chars", "link_chars", "link_tags", "parent", "parts", "tag", "tags")
+    __slots__ = ("chars", "in_article", "link_chars", "link_tags", "parent", "parts", "tag", "tags", "titled", "unwanted")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, unwanted: bool = False):
+        self.tag, self.parent, self.parts, self.unwanted, self.titled = tag, parent, [], unwanted, False
+        self.in_article = tag == "article" or (parent is not None and parent.in_article)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of a page without the elements that never hold article text."""
+    """Builds the tree of a page, with elements beside the article marked as unwanted."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("body", None)
-        self.skipping: list[str] = []
 
     def _leave(self, tags: set[str], within: frozenset[str]) -> None:
         """Close the nearest open element of ``tags``, if no element of ``within`` stands between."""
@@ -61,25 +69,21 @@ class TreeBuilder(HTMLParser):
             self.node = node.parent
 
     def _unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED:
+        if tag in SKIPPED or tag in BESIDE:
             return True
-        if tag in ("body", "html", "main", "article"):
+        if tag in UNNAMED or self.node.in_article:
             return False
         if tag == "header":
             node = self.node
-            while node and node.tag not in ("article", "main"):
+            while node and node.tag != "main":
                 node = node.parent
             return node is None
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        return bool(names) and not ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+        return any(not ASIDE_WORDS.isdisjoint(n.replace("_", "-").split("-")) for n in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.append(tag)
-            elif self.skipping[0] == "head" and tag == "body":
-                self.skipping.clear()
-            return
+        if tag not in HEAD:
+            self._leave({"head"}, frozenset())
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.node.parts.append(" ")
@@ -90,10 +94,7 @@ class TreeBuilder(HTMLParser):
             self._leave({"p"}, SCOPES)
         if tag in CLOSES:
             self._leave(CLOSES[tag], SCOPES - CLOSES[tag])
-        if self._unwanted(tag, attrs):
-            self.skipping.append(tag)
-            return
-        child = Node(tag, self.node)
+        child = Node(tag, self.node, self._unwanted(tag, attrs))
         self.node.parts.append(child)
         self.node = child
 
@@ -101,15 +102,11 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)  # a closing slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.pop()
-        elif tag not in ("body", "html"):
+        if tag not in ("body", "html"):
             self._leave({tag}, frozenset() if tag in SCOPES else SCOPES)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self.node.parts.append(data)
+        self.node.parts.append(data)
 
 
 def _order(root: Node) -> list[Node]:
@@ -120,6 +117,53 @@ def _order(root: Node) -> list[Node]:
     return out
 
 
+def leave_out_unwanted(root: Node) -> None:
+    """Take the unwanted elements out of the tree, except those that hold the article."""
+    inside: dict[Node, list[Node]] = {root: []}  # unwanted elements right within the root or another such element
+    text, total, marks = {root: 0}, {root: 0}, {root: set()}
+    stack, order = [(root, root, False)], [root]
+    while stack:
+        node, home, link = stack.pop()
+        for part in node.parts:
+            if type(part) is str:
+                text[home] += 0 if link else len(part.strip())
+            elif part.tag in SKIPPED:
+                continue
+            elif part.unwanted:
+                inside[home].append(part)
+                order.append(part)
+                inside[part], text[part], marks[part] = [], 0, set()
+                stack.append((part, part, link))
+            else:
+                marks[home].add(part.tag)
+                stack.append((part, home, link or part.tag == "a"))
+    titled = {}
+    for node in reversed(order):
+        total[node] = text[node] + sum(total[n] for n in inside[node])
+        titled[node] = not marks[node].isdisjoint(("h1", "main")) or any(titled[n] for n in inside[node])
+    # The largest first: each that holds the article is kept, and those within it are looked at in turn.
+    outside, known = text[root], not marks[root].isdisjoint(("article", "main"))
+    waiting = [(-total[n], i, n) for i, n in enumerate(inside[root])]
+    heapify(waiting)
+    number = len(waiting)
+    while waiting and not known:
+        size, _, node = heappop(waiting)
+        if -size <= outside or not (titled[node] or outside < LITTLE):
+            break
+        node.unwanted = False
+        outside += text[node]
+        known = not marks[node].isdisjoint(("article", "main"))
+        for n in inside[node]:
+            number += 1
+            heappush(waiting, (-total[n], number, n))
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        node.parts = [" " if type(p) is Node and p.unwanted else p for p in node.parts
+                      if type(p) is str or not p.unwanted or p.tag not in INLINE | SKIPPED]
+        stack += [p for p in node.parts if type(p) is Node]
+
+
 def _is_link_list(node: Node) -> bool:
     """Whether most of an element is links, as in a list of other articles."""
     return node.link_tags > 2 and node.link_chars > node.chars / 2
@@ -130,6 +174,7 @@ def densities(root: Node) -> dict[Node, float]:
     nodes = _order(root)
     for node in reversed(nodes):
         node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.titled = node.tag == "h1" or any(type(p) is Node and p.titled for p in node.parts)
         for part in node.parts:
             if type(part) is str:
                 node.chars += len(part.strip())
@@ -190,6 +235,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    leave_out_unwanted(builder.root)
     return _text(main_node(builder.root))
 
 

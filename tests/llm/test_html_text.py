@@ -35,6 +35,13 @@ ITEMS = [f"item {i}" for i in range(60)]
 
 
 @pytest.mark.parametrize(("page", "want"), [
+    # names that only contain a word for something beside the article, or stand within it
+    (f'<body>{CHROME}<div class="content has-sidebar"><h1>Title</h1>{BODY}</div>{TAIL}', ALL),
+    (f'<body>{CHROME}<div class="no-sidebar"><h1>Title</h1>{BODY}</div>{TAIL}', ALL),
+    (f'<article><h1>Title</h1>{BODY}<section id="discussion"><h2 id="related-work">Work</h2>{BODY}</section></article>', " ".join([ALL, "Work", *PARAGRAPHS])),
+    (f'<form id="page">{CHROME}<div><h1>Title</h1>{BODY}</div>{TAIL}</form>', ALL),
+    (f'<article><h1>Title</h1>{BODY}<p><a href=x>First</a> <a href=y>second</a> <a href=z>third</a></p><ul><li>Lee: <a href=x>On tides</a><li>Roe: <a href=y>On rocks</a><li>Poe: <a href=z>On kelp</a></ul></article>',
+     f"{ALL} First second third Lee: On tides Roe: On rocks Poe: On kelp"),
     # unwanted elements without an end tag
     (f'<body><div><h1>Title</h1><p class="notice">Note{BODY}</div>', ALL.replace("Title", "Title Note")),
     (f'<body><div><nav><a href="/">Home</a></div><div><h1>Title</h1>{BODY}</div>', ALL),

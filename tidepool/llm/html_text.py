@@ -79,7 +79,7 @@ class TreeBuilder(HTMLParser):
                 node = node.parent
             return node is None
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
-        return any(not ASIDE_WORDS.isdisjoint(n.replace("_", "-").split("-")) for n in names)
+        return any(ASIDE_WORDS.issuperset(n.replace("_", "-").split("-")) for n in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
@@ -165,8 +165,8 @@ def leave_out_unwanted(root: Node) -> None:
 
 
 def _is_link_list(node: Node) -> bool:
-    """Whether most of an element is links, as in a list of other articles."""
-    return node.link_tags > 2 and node.link_chars > node.chars / 2
+    """Whether an element is nothing but links, as a list of other articles; references have text beside their links."""
+    return node.tag != "p" and node.link_tags > 2 and node.link_chars > 0.95 * node.chars
 
 
 def densities(root: Node) -> dict[Node, float]:

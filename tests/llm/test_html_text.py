@@ -46,6 +46,11 @@ ITEMS = [f"item {i}" for i in range(60)]
     (f'<body><div><h1>Title</h1><p class="notice">Note{BODY}</div>', ALL.replace("Title", "Title Note")),
     (f'<body><div><nav><a href="/">Home</a></div><div><h1>Title</h1>{BODY}</div>', ALL),
     (f'<body><table><tr><td class="menu">Menu<td><h1>Title</h1>{BODY}</table>', ALL),
+    # sections of different density
+    (f"<body><article><h1>Title</h1><section>{f'<p>{LONG}</p>' * 20}</section><section><ul>{''.join(f'<li>{i}' for i in ITEMS)}</ul></section></article>",
+     " ".join(["Title", *[LONG] * 20, *ITEMS])),
+    (f"<body>{CHROME}<div><h1>Title</h1><div>{f'<p>{LONG}</p>' * 20}</div><div><ul>{''.join(f'<li>{i}' for i in ITEMS)}</ul></div></div>{TAIL}",
+     " ".join(["Title", *[LONG] * 20, *ITEMS])),
 ])
 def test_whole_article(page, want):
     assert main_text(page) == want

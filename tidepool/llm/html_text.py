@@ -206,10 +206,13 @@ def main_node(root: Node) -> Node:
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = max(density[core] / 2, min(density[n] for n in path))
+    for node in reversed(path):
+        if node.tag == "article":
+            return node
+    threshold = min(density[n] for n in path)
     chosen = core
-    for node in path:
-        if density[node] >= threshold:
+    for inner, node in zip(path, path[1:], strict=False):
+        if any(type(p) is Node and p is not inner and (p.titled or (density[p] >= threshold and not _is_link_list(p))) for p in node.parts):
             chosen = node
     return chosen
 

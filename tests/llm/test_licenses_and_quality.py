@@ -24,6 +24,16 @@ def test_size_bounds_lose_no_template():
         assert (best[0] if best else 0) == (score if score >= 0.8 else 0)
 
 
+def test_statements_anywhere_in_a_text():
+    known, filler = Templates(TEMPLATES, 0.8), "some words of the text that go on " * 40
+    assert known.scan("Copyright 2020 Ada Lovelace. Licensed under the MIT License.") == {"MIT": 1.0}
+    for name, text in TEMPLATES:
+        assert known.scan(f"{filler}{text} {filler}") == {name: 1.0}
+    both = known.scan(f"{filler}Licensed under the MIT License. {filler}Licensed under the Mozilla Public License, version 2.0. {filler}")
+    assert both == {"MIT": 1.0, "MPL-2.0": 1.0}
+    assert known.scan(filler + "the license of the software is under the terms") == {}
+
+
 def test_licence_table(spark, odd_docs, odd_rows, no_docs):
     grant = TEMPLATES[3][1].replace(" of ", " of\n")
     rows = [*odd_rows, (5000, f"Text.\nReleased under the MIT License.\n{'word ' * 99}", "", "", 0), (5001, f"Intro\n\n{grant}\n\nmore", "", "", 0)]

@@ -1,13 +1,15 @@
 """Find licence statements in texts by the Dice coefficient over word bigrams.
 
-A text is compared line by line, paragraph by paragraph and as a whole. A passage can
-only reach the wanted coefficient with a template of similar size, so templates outside
-those bounds are never compared.
+A statement may stand anywhere in a text. A passage can only reach the wanted coefficient
+with a template if they share most bigrams, so one of the template's rarest bigrams must
+occur. Around such places the closest run of words is searched. Of statements that
+overlap, the closest counts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +40,32 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright and related rights to this work to the public domain worldwide."),
+    *[(name, f"This {what} is free software{sign} you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as "
+             f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+      for name, what, sign, kind, version in [
+          ("GPL-2.0-or-later", "program", ";", "", "2"), ("LGPL-2.1-or-later", "library", ";", "Lesser ", "2.1"),
+          ("LGPL-3.0-or-later", "library", ":", "Lesser ", "3"), ("AGPL-3.0-or-later", "program", ":", "Affero ", "3")]],
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    *[(name, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+             "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+             "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+             f"documentation and/or other materials provided with the distribution. {third}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+      for name, third in [
+          ("BSD-2-Clause", ""),
+          ("BSD-3-Clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+                           "from this software without specific prior written permission. ")]],
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+#: Words too frequent in any text to tell a licence.
+FREQUENT = frozenset(b"a above all and any are as at be by for from in is it may of on or other that the this to use used with without you".split())
 #: ASCII letters in lower case and digits stay; line ends stay; other ASCII signs become spaces.
 NORMAL = bytes(b if b > 127 or b == 10 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -59,6 +86,13 @@ class Templates:
         known = sorted(((bigrams(normalised(text).split()), name) for name, text in templates), key=lambda t: len(t[0]))
         self.known, self.sizes = known, [len(grams) for grams, _ in known]
         self.any = set().union(*[grams for grams, _ in known])
+        # A passage shares at least this part of a template's bigrams. One more than it may miss are looked for, the rarest.
+        self.part = least / (2 - least)
+        self.rare = defaultdict(list)
+        for i, (grams, _) in enumerate(known):
+            rarest = sorted(grams, key=lambda g: (len(FREQUENT.intersection(g)), -len(g[0] + g[1]), g))
+            for gram in rarest[: int(len(grams) * (1 - self.part) + 1e-9) + 1]:
+                self.rare[gram].append(i)
 
     def best(self, words: list[bytes]) -> tuple[float, str] | None:
         """The closest template's coefficient and name, if it reaches the least one."""
@@ -73,32 +107,48 @@ class Templates:
         scored = [(2 * len(grams & own) / (len(grams) + len(own)), name) for own, name in among]
         return max((s for s in scored if s[0] >= self.least), key=lambda s: (s[0], s[1]), default=None)
 
+    def closest(self, grams: list[tuple[bytes, bytes]], at: list[int], own: set[tuple[bytes, bytes]]) -> list[tuple[float, int, int]]:
+        """Coefficient, start and end of the best run of bigrams from each place in ``at``, where ``own`` has the bigram."""
+        found = []
+        fewest, longest = len(own) * self.part - 1e-9, int(2 * len(own) / self.part) + 1
+        for n, start in enumerate(at):
+            last = bisect_left(at, start + longest, n)
+            if last - n < fewest:
+                continue
+            seen: set[tuple[bytes, bytes]] = set()
+            shared, done, best = 0, start, (0.0, 0, 0)
+            for end in at[n:last]:
+                seen.update(grams[done:end])
+                shared += grams[end] not in seen
+                seen.add(grams[end])
+                done = end + 1
+                best = max(best, (2 * shared / (len(seen) + len(own)), start, done))
+                if len(seen) * self.part > len(own):
+                    break
+            if best[0] >= self.least:
+                found.append(best)
+        return found
+
     def scan(self, text: str) -> dict[str, float]:
         """Each licence found, with its highest coefficient."""
+        words = normalised(text).split()
+        if self.rare.keys().isdisjoint(zip(words, words[1:], strict=False)):
+            return {}
+        grams = list(zip(words, words[1:], strict=False))
+        places = [i for i, g in enumerate(grams) if g in self.any]
+        among = {i for g in {grams[p] for p in places} & self.rare.keys() for i in self.rare[g]}
+        hits = []
+        for i in among:
+            own = self.known[i][0]
+            for _, start, end in self.closest(grams, [p for p in places if grams[p] in own], own):
+                if hit := self.best(words[start : end + 1]):
+                    hits.append((-hit[0], start - end, start, hit[1]))
         found: dict[str, float] = {}
-        whole: list[bytes] = []
-        paragraph: list[bytes] = []
-        lines = in_paragraph = paragraphs = 0
-
-        def look(words: list[bytes]) -> None:
-            if hit := self.best(words):
-                found[hit[1]] = max(hit[0], found.get(hit[1], 0.0))
-
-        for line in [*normalised(text).split(b"\n"), b""]:
-            words = line.split()
-            if words:
-                look(words)
-                paragraph += words
-                in_paragraph += 1
-                lines += 1
-            elif in_paragraph:
-                if in_paragraph > 1:
-                    look(paragraph)
-                whole += paragraph
-                paragraph, in_paragraph = [], 0
-                paragraphs += 1
-        if paragraphs > 1:
-            look(whole)
+        taken = bytearray(len(words))
+        for score, size, start, name in sorted(set(hits)):
+            if not any(taken[start : start - size + 1]):
+                taken[start : start - size + 1] = b"\1" * (1 - size)
+                found[name] = max(-score, found.get(name, 0.0))
         return found
 
 

@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import contamination, html_text, language_model, licenses, quality, repeats, sentencepiece_bpe, shards, simhash, vector_search
+from tidepool.llm import (
+    contamination,
+    filter_audit,
+    html_text,
+    language_model,
+    licenses,
+    quality,
+    repeats,
+    sentencepiece_bpe,
+    shards,
+    simhash,
+    spelling,
+    top_k,
+    vector_search,
+)
 from tidepool.llm.storage import stored
 from tidepool.sources.tables import table_path
 
@@ -113,3 +127,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, for each of the 120 orders of applying them."""
+    docs = _read(spark, data_dir, "documents")
+    failing = filter_audit.failing_ids(docs)
+    marks = _read(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part")).join(marks, "doc_id", "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    found = filter_audit.audit_orders(stored(rows), failing, "part", losses)
+    return found.withColumn("filter_order", F.concat_ws("", "filter_order"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every vector whose id is divisible by 50, in steps of 1/256."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = _read(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("embedding"))
+    return top_k.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of at least 7 letters that occur twice or more, with the frequent word each is a variant of."""
+    counts = spelling.word_counts(_read(spark, data_dir, "documents"))
+    return spelling.spelling_groups(stored(counts.where("n >= 2")))

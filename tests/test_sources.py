@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.plans.exports import survey_csv_load
 from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA
+from tidepool.sources.exports import read_survey_csv
 from tidepool.sources.tables import (
     current_version,
+    intermediate_table,
     publish_table,
     publish_view,
+    raw_tables_folder,
+    raw_union,
     read_source,
-    read_survey_csv,
     read_table,
     replace_rows,
 )
@@ -40,13 +45,56 @@ def test_survey_csv_round_trip(spark, tmp_path):
     assert sorted(got, key=str) == sorted(ROWS, key=str)
 
 
-def test_survey_csv_with_swapped_header_fails(spark, tmp_path):
-    path = str(tmp_path / "swapped.csv")
-    header = list(RAW_COLUMNS)
-    header[5], header[8] = header[8], header[5]
-    _write_csv(path, header, ROWS)
+def test_survey_csv_binds_by_header_name(spark, tmp_path):
+    # One export of two files, whose columns stand in different orders; one has a column more.
+    folder = tmp_path / "export"
+    folder.mkdir()
+    _write_csv(str(folder / "part 1.csv"), RAW_COLUMNS, ROWS[:1])
+    _write_csv(str(folder / "part 2.csv"), ["Diver", *RAW_COLUMNS[::-1]], [("A", *r[::-1]) for r in ROWS[1:]])
+    got = [tuple(r) for r in read_survey_csv(spark, str(folder)).collect()]
+    assert sorted(got, key=str) == sorted(ROWS, key=str)
+
+
+def test_survey_csv_keeps_text(spark, tmp_path):
+    texts = ["", " two  ends\t", 'say "kelp"', 'a,"b', "back\\slash", '\\"', "one\ntwo", "one\r\ntwo", "one\rtwo", "\u00a0Fucus\u00a0", "na", "#1"]
+    rows = [(t, 0.1 + i, -1e-7, 2025, "2025-07-01", None, 1, t, 2**62 + i, None, 30.0) for i, t in enumerate(texts)]
+    path = tmp_path / "texts.csv"
+    quoted = lambda v: "NA" if v is None else '"' + v.replace('"', '""') + '"' if isinstance(v, str) else repr(v)
+    lines = [",".join(RAW_COLUMNS), *[",".join(map(quoted, r)) for r in rows], 'NA,1,1,2025,NA,1,1,"NA",1,1,1', ",1,1,2025,2025-07-01,1,1,,1,1,1"]
+    path.write_bytes(("\ufeff" + "\n".join(lines) + "\n").encode())
+    got = [tuple(r) for r in read_survey_csv(spark, str(path)).collect()]
+    want = [*rows, (None, 1.0, 1.0, 2025, None, 1.0, 1, None, 1, 1, 1.0), ("", 1.0, 1.0, 2025, "2025-07-01", 1.0, 1, "", 1, 1, 1.0)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("change", [
+    lambda header, rows: (["Depth (ft)" if c == "Depth_ft" else c for c in header], rows),
+    lambda header, rows: (["Year" if c == "Amount" else c for c in header], rows),
+    lambda header, rows: (header, [(*rows[0][:8], "1O", *rows[0][9:])]),
+    lambda header, rows: (header, [(*rows[0][:10], "30d")]),
+    lambda header, rows: (header, [(*rows[0][:8], 1.5, *rows[0][9:])]),
+    lambda header, rows: (header, [rows[0][:10]]),
+    lambda header, rows: (header, [(*rows[0][:3], "", *rows[0][4:])]),
+])
+def test_bad_survey_csv_leaves_the_raw_tables(spark, tmp_path, change):
+    data, root = tmp_path / "data", str(tmp_path / "tables")
+    data.mkdir()
+    for table in ("algae_ca", "algae_or", "algae_wa"):
+        _write_csv(str(data / f"{table}.csv"), RAW_COLUMNS, ROWS)
+    assert survey_csv_load(spark, str(data), root).count() == 6
+    folder = raw_tables_folder(spark, f"{root}/raw_tables")
+    _write_csv(str(data / "algae_wa.csv"), *change(list(RAW_COLUMNS), ROWS))
     with pytest.raises(Exception):
-        read_survey_csv(spark, path).collect()
+        survey_csv_load(spark, str(data), root)
+    assert raw_tables_folder(spark, f"{root}/raw_tables") == folder
+    assert raw_union(spark, folder).count() == 6
+
+
+def test_intermediate_table_lasts_for_its_block(spark):
+    with intermediate_table(spark.range(5)) as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 5
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in files)
 
 
 def test_read_source_checks_types(spark, tmp_path):

@@ -16,6 +16,8 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,22 +61,6 @@ def read_state_sources(spark: SparkSession, data_dir: str,
     return {s: read_source(spark, table_path(data_dir, STATE_TABLES[s])) for s in states}
 
 
-def read_survey_csv(spark: SparkSession, path: str, schema=RAW_SCHEMA,
-                    null_value: str = "NA") -> DataFrame:
-    """Load survey CSV exports with a header, ``NA`` as NULL and strict typing.
-
-    The header is checked against the schema (``enforceSchema=False``), so a
-    file with swapped columns fails instead of binding values to the wrong
-    column, and a malformed value fails the read (``FAILFAST``).
-    """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("nullValue", null_value)
-            .option("mode", "FAILFAST")
-            .csv(path))
-
-
 def union_sources(frames: dict[str, DataFrame], tag_col: str = "state") -> DataFrame:
     """Stack per-source frames by column name, tagging each row with its source."""
     tagged = [df.withColumn(tag_col, F.lit(tag)) for tag, df in frames.items()]
@@ -87,6 +73,26 @@ def raw_union(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES)) ->
     return stacked.select("state", *RAW_COLUMNS)
 
 
+def publish_raw_tables(tables: dict[str, DataFrame], location: str) -> str:
+    """Store raw tables by state code together, fully replacing those at ``location``.
+
+    Returns the folder that now holds them under the names every job reads, so any job
+    takes it as its data folder. The tables switch together once all are written; a
+    failed write leaves the previous ones in place.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    folder = _new_version(location)
+    for state, df in tables.items():
+        df.write.mode("errorifexists").parquet(table_path(folder, STATE_TABLES[state]))
+    commit_version(spark, location, folder)
+    return folder
+
+
+def raw_tables_folder(spark: SparkSession, location: str) -> str:
+    """The data folder of the raw tables last stored at ``location``; any other folder is its own."""
+    return current_version(spark, location) or location
+
+
 # ---------------------------------------------------------------------------
 # Views
 # ---------------------------------------------------------------------------
@@ -178,10 +184,13 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return None if not name else f"{location.rstrip('/')}/{name}"
 
 
+def _new_version(location: str) -> str:
+    return f"{location.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new, not yet visible version; returns its folder."""
-    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{location.rstrip('/')}/{version}"
+    folder = _new_version(location)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -220,6 +229,23 @@ def read_table(spark: SparkSession, location: str, schema=None) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
+@contextmanager
+def intermediate_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` stored in the shared working folder for the length of a ``with`` block.
+
+    Everything built on it must be written before the block ends: the files, which this
+    call made, then go.
+    """
+    spark = df.sparkSession
+    folder = f"{work_dir(spark)}/intermediate/{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        fs, path = _fs(spark, folder)
+        fs.delete(path, True)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     return current_version(spark, location) is not None
 

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from tidepool.plans import audits, density, diversity, landing, quality, reconcile, refresh, reports
+from tidepool.plans import (
+    audits,
+    density,
+    diversity,
+    exports,
+    history,
+    landing,
+    quality,
+    reconcile,
+    refresh,
+    reports,
+    species,
+)
 
 JOBS = {
     # density pipeline
@@ -45,6 +57,14 @@ JOBS = {
     "site_coordinate_mart_mismatch": reports.site_coordinate_mart_mismatch,
     "canopy_species_site_year_density": reports.canopy_species_site_year_density,
     "site_species_turnover": reports.site_species_turnover,
+    "kelp_presence_spells": history.kelp_presence_spells,
+    "kelp_site_trends": history.kelp_site_trends,
+    # every species
+    "transect_effort_corrected_density_by_species": species.transect_effort_corrected_density_by_species,
+    "transect_visit_effort_by_depth": species.transect_visit_effort_by_depth,
+    "multi_species_density_mart": species.multi_species_density_mart,
+    "site_community_uniqueness_2025": species.site_community_uniqueness_2025,
+    "site_richness_at_equal_effort": species.site_richness_at_equal_effort,
     # audits
     "west_coast_raw_union": audits.west_coast_raw_union,
     "site_name_collisions": audits.site_name_collisions,
@@ -72,6 +92,8 @@ JOBS = {
     "late_upload_report": landing.late_upload_report,
     "landed_unknown_sites": landing.landed_unknown_sites,
     "landed_upload_merge": landing.landed_upload_merge,
+    "survey_csv_load": exports.survey_csv_load,
+    "upload_batch_refresh": refresh.upload_batch_refresh,
     # refreshes and streams
     "refresh_all_models": refresh.refresh_all_models,
     "landed_upload_stream": refresh.landed_upload_stream,

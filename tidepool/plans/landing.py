@@ -8,15 +8,20 @@ at-least-once, so a delivery id can arrive twice as identical copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidepool.plans.density import mart_location
-from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
+from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
 from tidepool.sources import landed
 from tidepool.sources.tables import (
+    publish_raw_tables,
     publish_table,
     raw_union,
+    read_source,
     read_table,
     table_path,
 )
@@ -164,40 +169,41 @@ def upsert_landed(existing: DataFrame, landed_df: DataFrame,
 
 
 def existing_raw(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES)) -> DataFrame:
-    """The raw tables as loaded rows without a landing path."""
-    return raw_union(spark, data_dir, states).withColumn("path", F.lit(None).cast("string")).select(
-        *MERGED_COLUMNS)
-
-
-def merged_location(spark: SparkSession, table_root: str | None, data_dir: str) -> str:
-    return mart_location(spark, table_root, "raw_tables", data_dir)
-
-
-def read_merged_state(spark: SparkSession, location: str, state: str) -> DataFrame:
-    """One state's merged raw table (``algae_ca`` for ``CA`` ...), raw columns only."""
-    return read_table(spark, location).where(F.col("state") == F.lit(state)).select(*RAW_COLUMNS)
-
+    """The raw tables with state and landing path.
 
-def landed_upload_merge(spark: SparkSession, data_dir: str,
-                        table_root: str | None = None) -> DataFrame:
-    """Upsert the landed files into the three raw tables and return the merged rows.
-
-    The merged tables are stored together, partitioned by state (one folder
-    per state table), as a new version that replaces the previous one only
-    once it is fully written. The rejected lines of the applied deliveries
-    are stored as the landing quarantine.
+    Tables that an earlier merge stored tell which file a row came from; the rows of all
+    others have no path.
+    """
+    parts = []
+    for state in states:
+        where = table_path(data_dir, STATE_TABLES[state])
+        has_path = "path" in spark.read.parquet(where).columns
+        rows = read_source(spark, where, StructType([*RAW_SCHEMA.fields, StructField("path", StringType())]) if has_path else RAW_SCHEMA)
+        parts.append(rows.withColumns({"state": F.lit(state)} if has_path else {
+            "state": F.lit(state), "path": F.lit(None).cast("string")}).select(*MERGED_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def merge_uploads(spark: SparkSession, data_dir: str, table_root: str | None = None) -> str:
+    """Upsert the landed files into the raw tables and store the three merged tables.
+
+    Returns their folder, which any job takes as its data folder. The tables are stored
+    together under ``merged_tables``, each with a ``path`` column besides the raw ones, and
+    switch only once all are written. The rejected lines of the applied deliveries are
+    stored as the landing quarantine.
     """
     landed_df = read_landed(spark, data_dir)
     applied = parse_and_store(
         spark, landed.latest_deliveries(landed_df),
         mart_location(spark, table_root, "landed_applied_lines", data_dir),
         quarantine_location(spark, table_root, data_dir))
-    merged = upsert_landed(existing_raw(spark, data_dir), landed_df, applied)
-    location = merged_location(spark, table_root, data_dir)
-    publish_table(merged, location, ["state"])
-    return read_table(spark, location, merged.schema)
+    # One merge for each state, so that no table is read for the others.
+    merged = {state: upsert_landed(existing_raw(spark, data_dir, (state,)), landed_df, applied)
+              .where(F.col("state") == F.lit(state)).select("path", *RAW_COLUMNS) for state in STATE_TABLES}
+    return publish_raw_tables(merged, mart_location(spark, table_root, "merged_tables", data_dir))
 
 
-def merged_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The merged raw tables by state code, ready for the pipelines."""
-    return {s: read_merged_state(spark, location, s) for s in STATE_TABLES}
+def landed_upload_merge(spark: SparkSession, data_dir: str,
+                        table_root: str | None = None) -> DataFrame:
+    """Upsert the landed files into the three raw tables and return the merged rows."""
+    return existing_raw(spark, merge_uploads(spark, data_dir, table_root))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import clean_name
 from tidepool.plans.density import mart_location
 from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
-from tidepool.sources.tables import raw_union, read_state_sources, table_path, union_sources
+from tidepool.sources.tables import publish_raw_tables, raw_union
 
 
 def tidy_name(c: str | Column) -> Column:
@@ -33,15 +31,18 @@ def common_spelling(df: DataFrame, column: str, within: list[str]) -> DataFrame:
     return df.join(spelling, [*within, column], "left").withColumn(column, F.col("_spelling")).select(df.columns)
 
 
-def reconciled_raw_tables(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Store the raw tables with one spelling per site and species; return their rows.
+def reconcile_tables(spark: SparkSession, data_dir: str, table_root: str | None = None) -> str:
+    """Store the raw tables with one spelling per site and species; returns their folder.
 
-    Sites are matched within a state, species over all three tables. The tables go to a
-    fresh folder, under the names every job reads; the original ones stay as they are.
+    Sites are matched within a state, species over all three tables. The tables are stored
+    together under ``reconciled_tables``, under the names every job reads, so any job takes
+    their folder as its data folder. The original ones stay as they are.
     """
-    raw = raw_union(spark, data_dir)
-    tidy = common_spelling(common_spelling(raw, "Classcode", []), "Site", ["state"])
-    folder = f"{mart_location(spark, table_root, 'reconciled', data_dir)}/{uuid.uuid4().hex}"
-    for state, table in STATE_TABLES.items():
-        tidy.where(F.col("state") == F.lit(state)).select(*RAW_COLUMNS).write.parquet(table_path(folder, table))
-    return union_sources(read_state_sources(spark, folder)).select("state", *RAW_COLUMNS)
+    tidy = common_spelling(common_spelling(raw_union(spark, data_dir), "Classcode", []), "Site", ["state"])
+    tables = {state: tidy.where(F.col("state") == F.lit(state)).select(*RAW_COLUMNS) for state in STATE_TABLES}
+    return publish_raw_tables(tables, mart_location(spark, table_root, "reconciled_tables", data_dir))
+
+
+def reconciled_raw_tables(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Store the raw tables with one spelling per site and species; return their rows."""
+    return raw_union(spark, reconcile_tables(spark, data_dir, table_root))

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import diversity as div_ops
+from tidepool.operators.changes import keys_join, table_changes
 from tidepool.operators.occupancy import MART_SCHEMA as DENSITY_MART_SCHEMA
 from tidepool.plans import density, diversity
 from tidepool.plans.density import MART_PARTITION, mart_location
-from tidepool.protocol import STATE_TABLES
+from tidepool.plans.landing import existing_raw, merge_uploads
+from tidepool.protocol import DEFAULT_PROTOCOL, STATE_TABLES
 from tidepool.sources.tables import (
     _fs,
     commit_version,
     publish_view,
+    read_source,
     read_table,
     table_exists,
     table_path,
@@ -29,6 +32,9 @@ from tidepool.streaming.landed_stream import LandedStore, base_from, run_landed_
 from tidepool.streaming.marts import BiodiversityMartRefresh, DensityMartRefresh
 
 
+CHANGE_KEYS = ["state", "site_name", "year", "is_absence_record"]
+
+
 def refresh_all_models(spark: SparkSession, data_dir: str,
                        table_root: str | None = None) -> DataFrame:
     """Rebuild every model from the raw tables: eight session views and two
@@ -77,6 +83,55 @@ def refresh_all_models(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(summary, "model string, kind string, row_count bigint")
 
 
+def upload_batch_refresh(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Apply the landed files to the raw tables, rebuild both marts and list every mart row that changed.
+
+    The merged raw tables are stored (``landing.merge_uploads``). Both marts are rebuilt from
+    them and stored under ``uploaded``, switching together once both are written. They are
+    compared with the marts over the tables as they were; only sites with a changed row are
+    built for that, since no other mart row can differ. A zero distance adds nothing to
+    diversity here. Returns mart, state, site_name, year, is_absence_record and change
+    ('added', 'removed' or 'changed'; coordinates alone do not count).
+    """
+    merged = merge_uploads(spark, data_dir, table_root)
+    year = DEFAULT_PROTOCOL.diversity_year
+    location = mart_location(spark, table_root, "uploaded", data_dir)
+    new = {
+        "kelp_site_year_mart": (density.models(spark, merged).site_year_mart, MART_PARTITION),
+        "biodiversity_mart_2025": (div_ops.order_sites(diversity.models(spark, merged, year, on_zero="null").mart), None),
+    }
+    written = {name: write_version(df, f"{location}/{name}", parts) for name, (df, parts) in new.items()}
+    for name, folder in written.items():
+        commit_version(spark, f"{location}/{name}", folder)
+
+    # Sites of the rows that the merge brought or took away.
+    before, after = existing_raw(spark, data_dir), existing_raw(spark, merged)
+    landed_rows = before.where(F.col("path").isNotNull()).unionByName(after.where(F.col("path").isNotNull()))
+    touched = landed_rows.select("state", "Site").distinct()
+    sources = {state: keys_join(read_source(spark, table_path(data_dir, table)), touched.where(F.col("state") == F.lit(state)),
+                                [("Site", "Site")], "left_semi") for state, table in STATE_TABLES.items()}
+    old = {
+        "kelp_site_year_mart": density.DensityModels(sources["CA"]).site_year_mart,
+        "biodiversity_mart_2025": diversity.DiversityModels(sources, year, on_zero="null").mart,
+    }
+    changes = []
+    for name, (df, _) in new.items():
+        own = touched.where(F.col("state") == F.lit("CA")) if name == "kelp_site_year_mart" else touched
+        rebuilt = read_table(spark, f"{location}/{name}", df.schema)
+        pairs = [("site_name", "Site")] + ([("state", "state")] if "state" in df.columns else [])
+        versions = [keyed_mart(rows) for rows in (old[name], keys_join(rebuilt, own, pairs, "left_semi"))]
+        changes.append(table_changes(*versions, CHANGE_KEYS, ("latitude", "longitude")).select(
+            F.lit(name).alias("mart"), *CHANGE_KEYS, "change"))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def keyed_mart(mart: DataFrame) -> DataFrame:
+    """A mart's rows with the four columns that name a row of either mart."""
+    if "survey_year" in mart.columns:
+        return mart.withColumnRenamed("survey_year", "year").withColumn("state", F.lit("CA"))
+    return mart.withColumns({"is_absence_record": F.lit(None).cast("boolean"), "year": F.col("year").cast("bigint")})
+
+
 def _source_key(data_dir: str) -> str:
     return os.path.abspath(data_dir) if "://" not in data_dir else data_dir
 
@@ -106,9 +161,7 @@ def landed_upload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "landed_files")
     root = stream_root(spark, "landed", _source_key(source))
     store = run_landed_stream(spark, source, root, base_from(spark, data_dir))
-    location = f"{root}/raw_tables"
-    store.snapshot(location)
-    return read_table(spark, location, store.merged().schema)
+    return existing_raw(spark, store.snapshot(f"{root}/raw_tables"))
 
 
 def kelp_mart_stream_refresh(spark: SparkSession, data_dir: str,

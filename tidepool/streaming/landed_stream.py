@@ -41,7 +41,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidepool.plans.landing import MERGED_COLUMNS, existing_raw
 from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
 from tidepool.sources import landed
-from tidepool.sources.tables import _read_text, _write_text, _fs, publish_table, work_dir
+from tidepool.sources.tables import _read_text, _write_text, _fs, publish_raw_tables, work_dir
 
 _PARTS = [StructField("batch", LongType()), StructField("attempt", StringType())]
 VERSION_SCHEMA = StructType([
@@ -151,10 +151,13 @@ class LandedStore:
         _write_text(self.spark, f"{self.root}/_BASE", base_id)
 
     def snapshot(self, location: str) -> str:
-        """Store the merged raw tables (partitioned by state, one folder per
-        state table) as a new version at ``location``; reads of the snapshot
-        no longer resolve landed versions on the fly."""
-        return publish_table(self.merged(), location, ["state"])
+        """Store the merged raw tables at ``location``; returns their folder.
+
+        Any job takes it as its data folder, and reads no longer resolve versions.
+        """
+        merged = self.merged()
+        return publish_raw_tables({s: merged.where(F.col("state") == F.lit(s)).select("path", *RAW_COLUMNS)
+                                   for s in STATE_TABLES}, location)
 
     def quarantine(self) -> DataFrame:
         q = self._read("quarantine", QUARANTINE_SCHEMA)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators import diversity as div_ops
+from tidepool.operators.changes import keys_join
 from tidepool.operators.occupancy import MART_SCHEMA
 from tidepool.plans.density import DensityModels, MART_PARTITION
 from tidepool.plans.diversity import DiversityModels
@@ -20,13 +21,6 @@ from tidepool.protocol import DEFAULT_PROTOCOL, SurveyProtocol
 from tidepool.sources.tables import publish_table, read_table, table_exists
 
 
-def _keys_semi(df: DataFrame, keys: DataFrame, pairs: list[tuple[str, str]], how: str) -> DataFrame:
-    """Semi or anti join on column pairs with NULL equal to NULL."""
-    k = keys.select(*[F.col(right).alias(f"_k_{left}") for left, right in pairs]).distinct()
-    cond = [F.col(left).eqNullSafe(F.col(f"_k_{left}")) for left, _ in pairs]
-    return df.join(k, cond, how)
-
-
 class DensityMartRefresh:
     """Keeps the stored density mart at ``location`` in step with the CA table."""
 
@@ -48,9 +42,9 @@ class DensityMartRefresh:
         if sites.isEmpty():
             return
         old = read_table(spark, self.location, MART_SCHEMA)
-        fresh_rows = _keys_semi(ca, sites, [("Site", "Site")], "left_semi")
+        fresh_rows = keys_join(ca, sites, [("Site", "Site")], "left_semi")
         fresh = DensityModels(fresh_rows, self.protocol).site_year_mart
-        kept = _keys_semi(old, sites, [("site_name", "Site")], "left_anti")
+        kept = keys_join(old, sites, [("site_name", "Site")], "left_anti")
         publish_table(kept.select(*fresh.columns).unionByName(fresh), self.location,
                       MART_PARTITION)
 
@@ -87,9 +81,9 @@ class BiodiversityMartRefresh:
         touched = {}
         for state, df in sources.items():
             sites = keys.where(F.col("state") == F.lit(state)).select("Site")
-            touched[state] = _keys_semi(df, sites, [("Site", "Site")], "left_semi")
+            touched[state] = keys_join(df, sites, [("Site", "Site")], "left_semi")
         fresh = self._mart(touched)
         old = read_table(spark, self.location)
-        kept = _keys_semi(old, keys, [("site_name", "Site"), ("state", "state")], "left_anti")
+        kept = keys_join(old, keys, [("site_name", "Site"), ("state", "state")], "left_anti")
         merged = kept.select(*fresh.columns).unionByName(fresh)
         publish_table(div_ops.order_sites(merged), self.location)

@@ -9,8 +9,8 @@ import pytest
 
 from tidepool.plans.catalog import JOBS
 
-# Jobs whose work happens in a streaming query or across several writes.
-SKIP = {"landed_upload_stream", "kelp_mart_stream_refresh", "biodiversity_mart_stream_refresh",
+# Jobs whose work happens in a streaming query or across several writes, or that read CSV exports.
+SKIP = {"survey_csv_load", "landed_upload_stream", "kelp_mart_stream_refresh", "biodiversity_mart_stream_refresh",
         "refresh_all_models"}
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",

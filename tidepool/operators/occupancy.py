@@ -76,8 +76,13 @@ def unit_totals(rows: DataFrame, keys: list[str], full: float = 30.0) -> DataFra
         F.max("distance_surveyed_m").alias("distance_surveyed_m"),
         F.bool_or("is_subsampled").alias("is_subsampled"),
     )
+    return with_densities(agg, keys, full)
+
+
+def with_densities(totals: DataFrame, keys: list[str], full: float) -> DataFrame:
+    """Add both densities to per-visit plants, stipes and distance."""
     ratio = density("total_stipes", "distance_surveyed_m")
-    return agg.select(
+    return totals.select(
         *keys, "plant_count", "total_stipes", "distance_surveyed_m", "is_subsampled",
         round_half_away(ratio, 4).alias("stipes_per_meter"),
         round_half_away(ratio * F.lit(float(full)), 1).alias("stipes_per_30m_extrapolated"),
@@ -90,6 +95,29 @@ def transect_density(obs: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL
     return unit_totals(focal, VISIT_KEYS, protocol.full_transect_m).select(*DENSITY_COLUMNS)
 
 
+def visit_profile(obs: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """One row per transect visit with all that the density models need of its observations.
+
+    The focal species' plants, stipes, largest distance and subsampling; the number of rows;
+    and how many of them lack a species, amount or distance. Stored once, it stands in for
+    the raw table in the transect density, the absences, the site registry and their checks.
+    """
+    focal = F.coalesce((F.col("species_common_name") == F.lit(protocol.focal_species)) & F.col("is_presence_record"), F.lit(False))
+    return obs.groupBy(*VISIT_KEYS).agg(
+        F.count_if(focal).alias("plant_count"),
+        F.sum(F.when(focal, F.col("stipe_count"))).alias("total_stipes"),
+        F.max(F.when(focal, F.col("distance_surveyed_m"))).alias("distance_surveyed_m"),
+        F.coalesce(F.bool_or(F.when(focal, F.col("is_subsampled"))), F.lit(False)).alias("is_subsampled"),
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in ("species_common_name", "amount", "distance_surveyed_m")])
+
+
+def density_of_visits(visits: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """:func:`transect_density` from stored visit profiles."""
+    occupied = visits.where(F.col("plant_count") > F.lit(0))
+    return with_densities(occupied, VISIT_KEYS, protocol.full_transect_m).select(*DENSITY_COLUMNS)
+
+
 def unmatched_units(surveyed: DataFrame, detected: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``surveyed`` with no equal row in ``detected`` on ``on``.
 
@@ -119,8 +147,14 @@ def transect_absences(obs: DataFrame, detected: DataFrame,
     default the distance column carries the visit's depth, as the published
     mart has always done; pass ``distance_fill`` to fill it otherwise.
     """
-    candidates = (obs.where(F.col("survey_year") >= F.lit(protocol.absence_era_start))
-                     .select(*VISIT_KEYS).distinct())
+    visits = obs.where(F.col("survey_year") >= F.lit(protocol.absence_era_start)).select(*VISIT_KEYS)
+    return absences_among(visits.distinct(), detected, protocol, distance_fill)
+
+
+def absences_among(visits: DataFrame, detected: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL,
+                   distance_fill: Column | None = None) -> DataFrame:
+    """:func:`transect_absences` from distinct visits."""
+    candidates = visits.where(F.col("survey_year") >= F.lit(protocol.absence_era_start)).select(*VISIT_KEYS)
     empty = unmatched_units(candidates, detected, MATCH_KEYS)
     fill = {
         "plant_count": F.lit(0).cast("bigint"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["model", "column_name", "rule", "severity", "failures", "status"]
@@ -37,8 +37,8 @@ def unique(model: str, column: str, severity: str = "error") -> Rule:
     return Rule(model, column, "unique", severity)
 
 
-def _not_null_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    counts = df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"r{i}")
+def _not_null_report(df: DataFrame, rules: list[Rule], counted: dict[str, Column]) -> DataFrame:
+    counts = df.agg(*[F.coalesce(counted.get(r.column, F.count_if(F.col(r.column).isNull())), F.lit(0)).alias(f"r{i}")
                       for i, r in enumerate(rules)])
     entries = F.array(*[
         F.struct(F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"),
@@ -57,13 +57,18 @@ def _unique_report(df: DataFrame, rule: Rule) -> DataFrame:
         F.lit(rule.check).alias("rule"), F.lit(rule.severity).alias("severity"), "failures")
 
 
-def validate(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
-    """One report row per rule: model, column_name, rule, severity, failures, status."""
+def validate(models: dict[str, DataFrame], rules: list[Rule],
+             counted: dict[str, dict[str, Column]] | None = None) -> DataFrame:
+    """One report row per rule: model, column_name, rule, severity, failures, status.
+
+    A model may be given by a table that already counts its NULLs: ``counted`` then holds,
+    for the model and column, the aggregate that adds them up.
+    """
     parts = []
     for model, df in models.items():
         nn = [r for r in rules if r.model == model and r.check == "not_null"]
         if nn:
-            parts.append(_not_null_report(df, nn))
+            parts.append(_not_null_report(df, nn, (counted or {}).get(model, {})))
         for r in rules:
             if r.model == model and r.check == "unique":
                 parts.append(_unique_report(df, r))

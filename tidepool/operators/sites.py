@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions import band, exact_mean, round_half_away
+from tidepool.functions import band, exact_mean, exact_mean_from_parts, round_half_away
+from tidepool.functions.expressions import as_decimal
 from tidepool.protocol import DEFAULT_PROTOCOL, SurveyProtocol
 
 # Coordinates are averaged as decimals at this many fractional digits.
@@ -45,6 +46,21 @@ def site_registry(obs: DataFrame) -> DataFrame:
         "years_surveyed")
 
 
+def registry_of_visits(visits: DataFrame) -> DataFrame:
+    """:func:`site_registry` from stored visit profiles, each weighted by its number of rows."""
+    rows = F.col("row_count")
+
+    def mean(c: str) -> Column:
+        # Products of exact decimals; the sum is brought back to the scale it has without weights.
+        weighted = as_decimal(c, COORD_SCALE, COORD_INTEGER_DIGITS) * rows.cast("decimal(12,0)")
+        total = F.sum(weighted).cast(f"decimal(30,{COORD_SCALE})")
+        return exact_mean_from_parts(total, F.sum(F.when(F.col(c).isNotNull(), rows)), 6).alias(c)
+
+    return visits.groupBy("site_name").agg(
+        mean("latitude"), mean("longitude"), F.min("survey_year").alias("first_survey_year"),
+        F.max("survey_year").alias("last_survey_year"), F.count_distinct("survey_year").alias("years_surveyed"))
+
+
 def site_centroids(df: DataFrame, keys: list[str], lat: str = "latitude",
                    lon: str = "longitude") -> DataFrame:
     """Per site: unrounded row-weighted mean coordinates."""

@@ -7,6 +7,8 @@ as ``<name>.parquet``; the mart jobs also take the folder of stored tables.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tidepool.operators import occupancy, prepare, sites
 from tidepool.protocol import DEFAULT_PROTOCOL, SurveyProtocol
 from tidepool.sources.tables import (
     default_table_root,
+    intermediate_table,
     publish_table,
     read_source,
     read_table,
@@ -37,13 +40,21 @@ class DensityModels:
     that needs several of them builds one plan.
     """
 
-    def __init__(self, raw_ca: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL):
+    def __init__(self, raw_ca: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL,
+                 visits: DataFrame | None = None):
+        """``visits`` may hold the stored visit profiles of ``raw_ca``; the models then start there."""
         self.protocol = protocol
+        self.visits = visits
         self.observations = prepare.observations(raw_ca, protocol)
-        self.transect_density = occupancy.transect_density(self.observations, protocol)
-        self.transect_absences = occupancy.transect_absences(
-            self.observations, self.transect_density, protocol)
-        self.site_registry = sites.site_registry(self.observations)
+        if visits is None:
+            self.transect_density = occupancy.transect_density(self.observations, protocol)
+            self.transect_absences = occupancy.transect_absences(
+                self.observations, self.transect_density, protocol)
+            self.site_registry = sites.site_registry(self.observations)
+        else:
+            self.transect_density = occupancy.density_of_visits(visits, protocol)
+            self.transect_absences = occupancy.absences_among(visits, self.transect_density, protocol)
+            self.site_registry = sites.registry_of_visits(visits)
         self.site_year_mart = occupancy.site_year_summary(
             self.transect_density, self.transect_absences, self.site_registry)
 
@@ -57,6 +68,17 @@ def models(spark: SparkSession, data_dir: str,
     return DensityModels(ca_raw(spark, data_dir), protocol)
 
 
+@contextmanager
+def models_from_visits(raw_ca: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL) -> Iterator[DensityModels]:
+    """The models for jobs that need several of them: the raw table is read once.
+
+    Its visit profiles are stored for the length of the ``with`` block, so results must be
+    written within it.
+    """
+    with intermediate_table(occupancy.visit_profile(prepare.observations(raw_ca, protocol), protocol)) as visits:
+        yield DensityModels(raw_ca, protocol, visits)
+
+
 def ca_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned and flagged California observations, every year and species."""
     return models(spark, data_dir).observations
@@ -100,10 +122,10 @@ def kelp_site_year_mart(spark: SparkSession, data_dir: str,
                         table_root: str | None = None) -> DataFrame:
     """Build the density mart, store it (replacing the previous version) and
     return the stored rows."""
-    mart = models(spark, data_dir).site_year_mart
     location = mart_location(spark, table_root, "kelp_site_year_mart", data_dir)
-    publish_table(mart, location, MART_PARTITION)
-    return read_table(spark, location, mart.schema)
+    with models_from_visits(ca_raw(spark, data_dir)) as m:
+        publish_table(m.site_year_mart, location, MART_PARTITION)
+    return read_table(spark, location, occupancy.MART_SCHEMA)
 
 
 def density_mart_year_backfill(spark: SparkSession, data_dir: str, years=(2024, 2025),
@@ -114,14 +136,14 @@ def density_mart_year_backfill(spark: SparkSession, data_dir: str, years=(2024,
     Site coordinates still come from every year of the site. Returns the
     stored rows of ``years``. Without a stored mart, all of it is built.
     """
-    mart = models(spark, data_dir).site_year_mart
     chosen = F.col("survey_year").isin([int(y) for y in years])
     location = mart_location(spark, table_root, "kelp_site_year_mart", data_dir)
-    if table_exists(spark, location):
-        replace_rows(mart.where(chosen), location, chosen, MART_PARTITION)
-    else:
-        publish_table(mart, location, MART_PARTITION)
-    return read_table(spark, location, mart.schema).where(chosen)
+    with models_from_visits(ca_raw(spark, data_dir)) as m:
+        if table_exists(spark, location):
+            replace_rows(m.site_year_mart.where(chosen), location, chosen, MART_PARTITION)
+        else:
+            publish_table(m.site_year_mart, location, MART_PARTITION)
+    return read_table(spark, location, occupancy.MART_SCHEMA).where(chosen)
 
 
 def kelp_transect_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

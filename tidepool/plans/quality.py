@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import quality
+from tidepool.operators import occupancy, quality
 from tidepool.operators.quality import Rule, not_null, unique
 from tidepool.plans import density, diversity
 from tidepool.plans.density import mart_location
@@ -51,33 +51,43 @@ GRAINS = {
 }
 
 
-def _density_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    m = density.models(spark, data_dir)
-    return {
-        "ca_observations": m.observations,
-        "kelp_transect_density": m.transect_density,
-        "kelp_transect_absences": m.transect_absences,
-        "ca_site_registry": m.site_registry,
-        "kelp_site_year_mart": m.site_year_mart,
-    }
+def _observation_nulls() -> dict[str, Column]:
+    """NULLs of the observations' columns, added up over visit profiles.
+
+    The keys of a profile stand for all its rows; the two flags are never NULL.
+    """
+    nulls = {c: F.sum(F.when(F.col(c).isNull(), F.col("row_count"))) for c in occupancy.VISIT_KEYS}
+    nulls |= {c: F.sum(f"no_{c}") for c in ("species_common_name", "amount", "distance_surveyed_m")}
+    return nulls | {c: F.sum(F.lit(0)) for c in ("is_presence_record", "is_subsampled")}
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 37 declared assertions graded pass, warn or error (lazy, not stored)."""
-    return quality.validate(_density_frames(spark, data_dir), SURVEY_RULES)
+def write_quality_report(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Grade the 37 declared assertions, store the report at ``location`` and return it.
+
+    The raw table is read once: all models, and the NULLs of the observations themselves,
+    come from the stored visit profiles.
+    """
+    with density.models_from_visits(density.ca_raw(spark, data_dir)) as m:
+        frames = {
+            "ca_observations": m.visits,
+            "kelp_transect_density": m.transect_density,
+            "kelp_transect_absences": m.transect_absences,
+            "ca_site_registry": m.site_registry,
+            "kelp_site_year_mart": m.site_year_mart,
+        }
+        report = quality.validate(frames, SURVEY_RULES, {"ca_observations": _observation_nulls()})
+        publish_table(report, location)
+    return read_table(spark, location, report.schema)
 
 
 def survey_quality_report(spark: SparkSession, data_dir: str,
                           table_root: str | None = None) -> DataFrame:
     """Grade the 37 declared assertions, store the report and return it.
 
-    Every rule is reported whatever the others do. This job never fails on
-    the grades; :func:`run_survey_quality` is the gate that does.
+    Every rule is reported whatever the others do. The grades never fail this function;
+    the command line ends in failure when an error rule has failures.
     """
-    report = quality_report(spark, data_dir)
-    location = mart_location(spark, table_root, "survey_quality_report", data_dir)
-    publish_table(report, location)
-    return read_table(spark, location, report.schema)
+    return write_quality_report(spark, data_dir, mart_location(spark, table_root, "survey_quality_report", data_dir))
 
 
 def run_survey_quality(spark: SparkSession, data_dir: str, report_location: str) -> DataFrame:
@@ -85,9 +95,7 @@ def run_survey_quality(spark: SparkSession, data_dir: str, report_location: str)
 
     Every rule is reported whatever the others do; warn rules never fail the run.
     """
-    report = quality_report(spark, data_dir)
-    publish_table(report, report_location)
-    stored = read_table(spark, report_location, report.schema)
+    stored = write_quality_report(spark, data_dir, report_location)
     quality.raise_on_error(stored)
     return stored
 
@@ -123,17 +131,18 @@ def not_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grain_uniqueness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model against its documented grain: rows, distinct and duplicated keys."""
-    d = density.models(spark, data_dir)
     v = diversity.models(spark, data_dir, 2025)
-    frames = {
-        "kelp_transect_density": d.transect_density,
-        "kelp_transect_absences": d.transect_absences,
-        "ca_site_registry": d.site_registry,
-        "kelp_site_year_mart": d.site_year_mart,
-        "species_abundance_2025": v.species_abundance,
-        "site_shannon_2025": v.site_shannon,
-        "regional_sites_2025": v.regional_sites,
-        "biodiversity_mart_2025": v.mart,
-    }
-    parts = [quality.grain_check(frames[m], m, keys) for m, keys in GRAINS.items()]
-    return reduce(DataFrame.unionByName, parts)
+    with density.models_from_visits(density.ca_raw(spark, data_dir)) as d:
+        frames = {
+            "kelp_transect_density": d.transect_density,
+            "kelp_transect_absences": d.transect_absences,
+            "ca_site_registry": d.site_registry,
+            "kelp_site_year_mart": d.site_year_mart,
+            "species_abundance_2025": v.species_abundance,
+            "site_shannon_2025": v.site_shannon,
+            "regional_sites_2025": v.regional_sites,
+            "biodiversity_mart_2025": v.mart,
+        }
+        report = reduce(DataFrame.unionByName, [quality.grain_check(frames[m], m, keys) for m, keys in GRAINS.items()])
+        # One row for each model.
+        return spark.createDataFrame(report.collect(), report.schema)

@@ -40,49 +40,50 @@ def refresh_all_models(spark: SparkSession, data_dir: str,
     """Rebuild every model from the raw tables: eight session views and two
     stored marts. Returns one row per model with its kind and row count.
 
-    The marts are written as new, not yet visible versions; then every view
-    model is evaluated (its row count, all in one job). Only when all of that
-    succeeded are both marts switched to their new versions and the views
-    published, so a failing model leaves the previous marts in place and no
-    table half-written.
+    The marts are written as new, not yet visible versions; then every view model is
+    evaluated once, all in one job. Only when all of that succeeded are both marts switched
+    to their new versions and the views published, so a failing model leaves the previous
+    marts in place and no table half-written. The density side starts from one stored table
+    of visit profiles; the views themselves stay plain queries over the raw tables.
     """
-    d = density.models(spark, data_dir)
-    v = diversity.models(spark, data_dir, 2025)
-    views = {
-        "ca_observations": d.observations,
-        "kelp_transect_density": d.transect_density,
-        "kelp_transect_absences": d.transect_absences,
-        "ca_site_registry": d.site_registry,
+    v = diversity.models(spark, data_dir, DEFAULT_PROTOCOL.diversity_year)
+    regional = {
         "regional_observations_2025": v.regional_observations,
         "species_abundance_2025": v.species_abundance.select(*div_ops.ABUNDANCE_COLUMNS),
         "site_shannon_2025": v.site_shannon,
         "regional_sites_2025": v.regional_sites,
     }
-    tables = {
-        "kelp_site_year_mart": (d.site_year_mart, MART_PARTITION),
-        "biodiversity_mart_2025": (div_ops.order_sites(v.mart), None),
-    }
-    written = {}
-    for name, (df, parts) in tables.items():
-        location = mart_location(spark, table_root, name, data_dir)
-        written[name] = (location, write_version(df, location, parts))
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("model"), F.lit("view").alias("kind"), "row_count")
-              for name, df in views.items()]
-    counts += [spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(name).alias("model"), F.lit("table").alias("kind"), "row_count")
-               for name, (_, folder) in written.items()]
-    # Every column of every model is computed; a failure stops here, before any switch.
-    for df in views.values():
-        df.write.format("noop").mode("overwrite").save()
-    summary = reduce(DataFrame.unionByName, counts).collect()
+
+    def density_views(d: density.DensityModels) -> dict[str, DataFrame]:
+        return {"ca_observations": d.observations, "kelp_transect_density": d.transect_density,
+                "kelp_transect_absences": d.transect_absences, "ca_site_registry": d.site_registry}
+
+    with density.models_from_visits(density.ca_raw(spark, data_dir)) as m:
+        tables = {
+            "kelp_site_year_mart": (m.site_year_mart, MART_PARTITION),
+            "biodiversity_mart_2025": (div_ops.order_sites(v.mart), None),
+        }
+        written = {}
+        for name, (df, parts) in tables.items():
+            location = mart_location(spark, table_root, name, data_dir)
+            written[name] = (location, write_version(df, location, parts))
+        counts = [_evaluated(df, name, "view") for name, df in (density_views(m) | regional).items()]
+        counts += [_evaluated(spark.read.parquet(folder), name, "table") for name, (_, folder) in written.items()]
+        summary = [(r.model, r.kind, r.row_count) for r in reduce(DataFrame.unionByName, counts).collect()]
     for name, (location, folder) in written.items():
         commit_version(spark, location, folder)
-    for name, df in views.items():
+    for name, df in (density_views(density.models(spark, data_dir)) | regional).items():
         publish_view(df, name)
     return spark.createDataFrame(summary, "model string, kind string, row_count bigint")
 
 
+def _evaluated(df: DataFrame, name: str, kind: str) -> DataFrame:
+    """A model's row count; the digest beside it makes Spark compute every column."""
+    return df.select(F.xxhash64(*df.columns).alias("digest")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.bit_xor("digest").alias("digest")).select(
+        F.lit(name).alias("model"), F.lit(kind).alias("kind"), "row_count", "digest")
+
+
 def upload_batch_refresh(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Apply the landed files to the raw tables, rebuild both marts and list every mart row that changed.
 
@@ -96,11 +97,12 @@ def upload_batch_refresh(spark: SparkSession, data_dir: str, table_root: str | N
     merged = merge_uploads(spark, data_dir, table_root)
     year = DEFAULT_PROTOCOL.diversity_year
     location = mart_location(spark, table_root, "uploaded", data_dir)
-    new = {
-        "kelp_site_year_mart": (density.models(spark, merged).site_year_mart, MART_PARTITION),
-        "biodiversity_mart_2025": (div_ops.order_sites(diversity.models(spark, merged, year, on_zero="null").mart), None),
-    }
-    written = {name: write_version(df, f"{location}/{name}", parts) for name, (df, parts) in new.items()}
+    with density.models_from_visits(density.ca_raw(spark, merged)) as m:
+        new = {
+            "kelp_site_year_mart": (m.site_year_mart, MART_PARTITION),
+            "biodiversity_mart_2025": (div_ops.order_sites(diversity.models(spark, merged, year, on_zero="null").mart), None),
+        }
+        written = {name: write_version(df, f"{location}/{name}", parts) for name, (df, parts) in new.items()}
     for name, folder in written.items():
         commit_version(spark, f"{location}/{name}", folder)
 

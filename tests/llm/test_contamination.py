@@ -64,3 +64,26 @@ def test_proximity(spark):
     docs = spark.createDataFrame([(0, "alpha beta new gamma delta"), (1, "delta gamma x x x beta alpha")], "doc_id long, text string")
     hits = lambda slack: [r.doc_id for r in benchmark_matches(docs, item, slack=slack).where("n_hit > 0").collect()]
     assert hits(0) == [] and hits(1) == [0]
+
+
+def test_proximity_equals_a_plain_scan(spark):
+    # Passages may begin or end beyond a document, next to others in the same batch.
+    rng = random.Random(8)
+    passage, slack = ["a", "b", "c", "d"], 1
+    texts = ["", "b c d", "x b c d", "a b c", "b a d c", *[" ".join(rng.choices("abcd", k=rng.randint(3, 14))) for _ in range(200)]]
+
+    def plain_hits(doc: list[str]) -> int:
+        hit = set()
+        rarest = min(range(4), key=lambda i: (frequency[passage[i]], i))
+        for p in [i for i, w in enumerate(doc) if w == passage[rarest]]:
+            at = p - rarest
+            if all(any(0 <= q < len(doc) and doc[q] == w for q in range(at + i - slack, at + i + slack + 1)) for i, w in enumerate(passage) if i != rarest):
+                hit |= set(range(max(0, at - slack), min(len(doc), at + 4 + slack)))
+        return len(hit)
+
+    frequency = {w: sum(t.split().count(w) for t in texts) for w in passage}
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    out = benchmark_matches(docs, spark.createDataFrame([(1, "a b c d")], "item_id long, text string"), slack=slack)
+    got = {r.doc_id: r.n_hit for r in out.collect()}
+    assert got == {i: plain_hits(t.split()) for i, t in enumerate(texts)}
+    assert sum(n > 0 for n in got.values()) > 5

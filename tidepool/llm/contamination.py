@@ -68,12 +68,16 @@ class PositionIndex:
     def positions(self, term: int) -> np.ndarray:
         return self.postings[self.ends[term - 1] if term else 0 : self.ends[term]]
 
-    def find(self, passage: tuple[int, ...], slack: int = 0) -> np.ndarray:
-        """Where the passage begins; with slack, each other term may stand that many words off its place."""
+    def find(self, passage: tuple[int, ...], slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Where the passage begins, and the document of each place.
+
+        With slack, each term but the rarest may stand that many words off its place. The
+        document is that of the rarest term: a passage may begin before the document does.
+        """
         frequency = [self.ends[t] - (self.ends[t - 1] if t else 0) for t in passage]
         order = sorted(range(len(passage)), key=frequency.__getitem__)
         if not frequency[order[0]]:
-            return self.postings[:0]
+            return self.postings[:0], self.postings[:0]
         found = self.positions(passage[order[0]]) - order[0]
         for i in order[1:]:
             listed = self.positions(passage[i]) - i
@@ -83,7 +87,7 @@ class PositionIndex:
             found = found[there]
             if not len(found):
                 break
-        return found
+        return found, np.searchsorted(self.starts, found + order[0], "right") - 1
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[object, str]]]:
@@ -134,8 +138,7 @@ def benchmark_matches(
                     hits = [[] if h is None else [(x["first"], x["last"]) for x in h] for h in part.column(-3 + len(base)).to_pylist()]
                     items = [set(i or ()) for i in part.column(len(base) - 2).to_pylist()]
                     for passage, owners in zip(passages.windows, passages.owners, strict=True):
-                        for at in index.find(passage, slack).tolist():
-                            doc = int(np.searchsorted(index.starts, max(at, 0), "right")) - 1
+                        for at, doc in zip(*[found.tolist() for found in index.find(passage, slack)], strict=True):
                             first = max(0, at - int(index.starts[doc]) - slack)
                             last = min(int(index.counts[doc]), at - int(index.starts[doc]) + len(passage) + slack)
                             hits[doc].append((first, last))

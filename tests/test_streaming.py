@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, spark_rows
 from tidepool.plans import landing
 from tidepool.plans.density import DensityModels
 from tidepool.plans.diversity import DiversityModels
-from tidepool.streaming.landed_stream import base_from, run_landed_stream
+from tidepool.streaming.landed_stream import base_from, parted_by_site, run_landed_stream
 from tidepool.streaming.marts import BiodiversityMartRefresh, DensityMartRefresh
 from tidepool.sources.tables import read_state_sources, read_table
 from tidepool.operators.occupancy import MART_COLUMNS as DENSITY_COLUMNS
@@ -43,7 +43,7 @@ def streamed(spark, sf_dir, tmp_path_factory):
     div = BiodiversityMartRefresh(diversity_loc, 2025)
     dens.full(read_state_sources(spark, sf_dir)["CA"])
     div.full(read_state_sources(spark, sf_dir))
-    base = base_from(spark, sf_dir)
+    base = parted_by_site(spark, base_from(spark, sf_dir), os.path.join(root, "base"))
     _write_arrivals(table, landing_dir, order, 0, half, chunk)
     run_landed_stream(spark, landing_dir, root, base, [dens, div], max_files_per_trigger=2)
     _write_arrivals(table, landing_dir, order, half, table.num_rows, chunk)
@@ -83,3 +83,15 @@ def test_diversity_mart_refreshed(spark, streamed):
     want = DiversityModels(store.merged_sources(), 2025, on_zero="null").mart
     got = read_table(spark, diversity_loc).select(*DIVERSITY_COLUMNS)
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_refresh_reads_only_parts_with_changed_sites(spark, streamed):
+    store, _, _ = streamed
+    site = store.base.where("state = 'CA' and Site is not null").select("state", "Site").limit(1)
+    name = site.first().Site
+    part = store.merged(site)
+    assert_same_rows(spark_rows(part.where(part.Site == name)), spark_rows(store.merged().where(part.Site == name)))
+    read = [f for f in part.inputFiles() if "/part=" in f]
+    assert read and len({f.split("/part=")[1].split("/")[0] for f in store.base.inputFiles()}) > 20
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan or "PartitionFilters: [(part" in plan

@@ -28,7 +28,13 @@ from tidepool.sources.tables import (
     table_path,
     write_version,
 )
-from tidepool.streaming.landed_stream import LandedStore, base_from, run_landed_stream, stream_root
+from tidepool.streaming.landed_stream import (
+    LandedStore,
+    base_from,
+    parted_by_site,
+    run_landed_stream,
+    stream_root,
+)
 from tidepool.streaming.marts import BiodiversityMartRefresh, DensityMartRefresh
 
 
@@ -176,8 +182,9 @@ def kelp_mart_stream_refresh(spark: SparkSession, data_dir: str,
     location = f"{root}/kelp_site_year_mart" if table_root is None else \
         mart_location(spark, table_root, "kelp_site_year_mart_streamed")
     refresh = DensityMartRefresh(location)
-    base = base_from(spark, data_dir, ("CA",))
-    _follow_base(LandedStore(spark, root, base), location, table_id(spark, data_dir, ("CA",)),
+    base_id = table_id(spark, data_dir, ("CA",))
+    base = parted_by_site(spark, base_from(spark, data_dir, ("CA",)), f"{root}/base-{base_id}")
+    _follow_base(LandedStore(spark, root, base), location, base_id,
                  lambda store: refresh.full(store.merged_sources()["CA"]))
     run_landed_stream(spark, source, root, base, [refresh])
     return read_table(spark, location, DENSITY_MART_SCHEMA)
@@ -193,8 +200,9 @@ def biodiversity_mart_stream_refresh(spark: SparkSession, data_dir: str,
     location = f"{root}/biodiversity_mart_2025" if table_root is None else \
         mart_location(spark, table_root, "biodiversity_mart_2025_streamed")
     refresh = BiodiversityMartRefresh(location, 2025)
-    base = base_from(spark, data_dir)
-    _follow_base(LandedStore(spark, root, base), location, table_id(spark, data_dir),
+    base_id = table_id(spark, data_dir)
+    base = parted_by_site(spark, base_from(spark, data_dir), f"{root}/base-{base_id}")
+    _follow_base(LandedStore(spark, root, base), location, base_id,
                  lambda store: refresh.full(store.merged_sources()))
     run_landed_stream(spark, source, root, base, [refresh])
     return div_ops.order_sites(read_table(spark, location).select(*div_ops.MART_COLUMNS))

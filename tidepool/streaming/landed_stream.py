@@ -34,14 +34,23 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tidepool.plans.landing import MERGED_COLUMNS, existing_raw
 from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
 from tidepool.sources import landed
-from tidepool.sources.tables import _read_text, _write_text, _fs, publish_raw_tables, work_dir
+from tidepool.sources.tables import (
+    _fs,
+    _read_text,
+    _write_text,
+    publish_raw_tables,
+    publish_table,
+    read_table,
+    table_exists,
+    work_dir,
+)
 
 _PARTS = [StructField("batch", LongType()), StructField("attempt", StringType())]
 VERSION_SCHEMA = StructType([
@@ -69,6 +78,24 @@ QUARANTINE_SCHEMA = StructType([
 
 Refresh = Callable[["LandedStore", DataFrame], None]
 
+#: Parts that the original rows are stored in, by site; a refresh reads those of the changed sites.
+SITE_PARTS = 64
+
+
+def site_part() -> Column:
+    """The part that a row's site belongs to."""
+    return F.pmod(F.xxhash64("state", "Site"), F.lit(SITE_PARTS)).cast("int")
+
+
+def parted_by_site(spark: SparkSession, base: DataFrame, location: str) -> DataFrame:
+    """``base`` stored at ``location`` with a folder for each part, unless it already is."""
+    rows = base.withColumn("part", site_part())
+    if not table_exists(spark, location):
+        # A part is dealt over several tasks, since one site may hold many of the rows.
+        spread = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(8))
+        publish_table(rows.repartition(F.col("part"), spread), location, ["part"])
+    return read_table(spark, location, rows.schema)
+
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder under the shared working folder for one stream of one source."""
@@ -82,7 +109,7 @@ class LandedStore:
     def __init__(self, spark: SparkSession, root: str, base: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = base.select(*MERGED_COLUMNS)
+        self.base = base
 
     # -- folders ----------------------------------------------------------
     def _dir(self, kind: str) -> str:
@@ -135,12 +162,20 @@ class LandedStore:
         rows = log.join(cur, on=["path", "delivery_id", "batch", "attempt"], how="left_semi")
         return rows.select(*MERGED_COLUMNS)
 
-    def merged(self) -> DataFrame:
-        """The raw tables as merged: original rows plus current landed rows."""
-        return self.base.unionByName(self.current_rows())
+    def merged(self, changed: DataFrame | None = None) -> DataFrame:
+        """The raw tables as merged: original rows plus current landed rows.
 
-    def merged_sources(self) -> dict[str, DataFrame]:
-        m = self.merged()
+        With ``changed`` (state, Site), only parts with these sites need be right: original rows
+        of other parts are not read if the store's base is parted by site.
+        """
+        base, rows = self.base, self.current_rows()
+        if changed is not None and "part" in base.columns:
+            parts = [r.part for r in changed.select(site_part().alias("part")).distinct().collect()]
+            base, rows = base.where(F.col("part").isin(parts)), rows.where(site_part().isin(parts))
+        return base.select(*MERGED_COLUMNS).unionByName(rows)
+
+    def merged_sources(self, changed: DataFrame | None = None) -> dict[str, DataFrame]:
+        m = self.merged(changed)
         return {s: m.where(F.col("state") == F.lit(s)).select(*RAW_COLUMNS) for s in STATE_TABLES}
 
     def follows(self, base_id: str) -> bool:

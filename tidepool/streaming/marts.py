@@ -33,14 +33,14 @@ class DensityMartRefresh:
         publish_table(mart, self.location, MART_PARTITION)
 
     def __call__(self, store, changed: DataFrame) -> None:
-        ca = store.merged_sources()["CA"]
-        spark = ca.sparkSession
+        spark = store.spark
         if not table_exists(spark, self.location):
-            self.full(ca)
+            self.full(store.merged_sources()["CA"])
             return
-        sites = changed.where(F.col("state") == F.lit("CA")).select("Site").distinct()
-        if sites.isEmpty():
+        changed = changed.where(F.col("state") == F.lit("CA")).select("state", "Site").distinct()
+        if changed.isEmpty():
             return
+        ca, sites = store.merged_sources(changed)["CA"], changed.select("Site")
         old = read_table(spark, self.location, MART_SCHEMA)
         fresh_rows = keys_join(ca, sites, [("Site", "Site")], "left_semi")
         fresh = DensityModels(fresh_rows, self.protocol).site_year_mart
@@ -69,17 +69,16 @@ class BiodiversityMartRefresh:
         publish_table(div_ops.order_sites(self._mart(sources)), self.location)
 
     def __call__(self, store, changed: DataFrame) -> None:
-        sources = store.merged_sources()
         spark = store.spark
         if not table_exists(spark, self.location):
-            self.full(sources)
+            self.full(store.merged_sources())
             return
         keys = (changed.where(F.col("Year") == F.lit(self.year))
                        .select(F.col("Site"), F.col("state")).distinct())
         if keys.isEmpty():
             return
         touched = {}
-        for state, df in sources.items():
+        for state, df in store.merged_sources(keys).items():
             sites = keys.where(F.col("state") == F.lit(state)).select("Site")
             touched[state] = keys_join(df, sites, [("Site", "Site")], "left_semi")
         fresh = self._mart(touched)

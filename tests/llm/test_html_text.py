@@ -56,6 +56,15 @@ def test_whole_article(page, want):
     assert main_text(page) == want
 
 
+@pytest.mark.parametrize("beside", [
+    '<div class="ad">Buy now and save</div>', '<div id="comments"><p>First! What a post, thank you for it</p></div>',
+    '<div class="cookie-notice">We use cookies on this site</div>', '<section class="comments"><p>I disagree with all of it</p></section>',
+])
+def test_no_adverts_notices_or_comments_within_an_article(beside):
+    # These blocks are made up for the test.
+    assert main_text(f"<body><article><h1>Title</h1>{beside}{BODY}{beside}</article>") == ALL
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<b>", "</div>", "<div>", "<article>", "</article>", "<li>", "<a href=q>", "</a>", "<!--", "-->", "<", "&amp", "é w ", "text "])))
 def test_any_markup(parts):

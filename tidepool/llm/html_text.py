@@ -34,6 +34,8 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments discussion respond replies disqus share sharing social "
     "related recommended newsletter subscribe subscription signup login search complementary contentinfo".split())
+#: Of these, words that may as well name a part of an article; they count only outside one.
+TOPIC_WORDS = frozenset("alert complementary discussion menu navigation promotion recommended related respond search social".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that end at the start of another of their group, or with their parent.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -71,15 +73,20 @@ class TreeBuilder(HTMLParser):
     def _unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED or tag in BESIDE:
             return True
-        if tag in UNNAMED or self.node.in_article:
+        if tag in UNNAMED:
             return False
+        within = self.node.in_article
         if tag == "header":
+            if within:
+                return False
             node = self.node
             while node and node.tag != "main":
                 node = node.parent
             return node is None
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
-        return any(ASIDE_WORDS.issuperset(n.replace("_", "-").split("-")) for n in names)
+        # The id of a section often comes from its heading.
+        telling = ("class", "role") if tag == "section" else ("class", "id", "role")
+        names = [set(n.replace("_", "-").split("-")) for n in " ".join(v for k, v in attrs if v and k in telling).lower().split()]
+        return any(ASIDE_WORDS >= n and not (within and TOPIC_WORDS >= n) for n in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
@@ -206,9 +213,6 @@ def main_node(root: Node) -> Node:
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for node in reversed(path):
-        if node.tag == "article":
-            return node
     threshold = min(density[n] for n in path)
     chosen = core
     for inner, node in zip(path, path[1:], strict=False):

@@ -92,6 +92,7 @@ JOBS = {
     "late_upload_report": landing.late_upload_report,
     "landed_unknown_sites": landing.landed_unknown_sites,
     "landed_upload_merge": landing.landed_upload_merge,
+    "survey_upload_history": landing.survey_upload_history,
     "survey_csv_load": exports.survey_csv_load,
     "upload_batch_refresh": refresh.upload_batch_refresh,
     # refreshes and streams

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -137,6 +137,30 @@ def latest_accepted(landed_df: DataFrame, classified: DataFrame | None = None) -
                 .where(F.col("state").isNotNull()))
 
 
+def survey_upload_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Every accepted line of every version of each landed file, with the time the version was in force.
+
+    A version holds from its arrival (``valid_from``) until the path's next one arrives
+    (``valid_to``, NULL for the last), even if that one has no accepted line. So the rows in force
+    at a time are those that a merge of the deliveries up to then would have given. The
+    history is stored, replacing the previous one.
+    """
+    deliveries = read_landed(spark, data_dir)
+    stored = parse_and_store(
+        spark, landed.distinct_deliveries(deliveries), mart_location(spark, table_root, "landed_lines", data_dir),
+        quarantine_location(spark, table_root, data_dir))
+    # Only ids and times are sorted by path; the lines join them by delivery.
+    following = Window.partitionBy("path").orderBy("received_at", "delivery_id")
+    versions = deliveries.select("path", "delivery_id", "received_at").distinct().select(
+        "delivery_id", F.col("received_at").alias("valid_from"), F.lead("received_at").over(following).alias("valid_to"))
+    rows = landed.accepted_rows(stored).withColumn("state", landed.target_state("path")).where(F.col("state").isNotNull())
+    history = rows.join(versions, "delivery_id").select(
+        "state", "path", "delivery_id", "line_number", "valid_from", "valid_to", *RAW_COLUMNS)
+    location = mart_location(spark, table_root, "survey_upload_history", data_dir)
+    publish_table(history, location)
+    return read_table(spark, location, history.schema)
+
+
 def landed_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site names in the applied landed files that their target table never saw."""
     rows = latest_accepted(read_landed(spark, data_dir)).where(F.col("Site").isNotNull())

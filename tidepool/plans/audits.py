@@ -195,41 +195,23 @@ def species_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def species_absence_records(spark: SparkSession, data_dir: str,
-                            buckets: int | None = None) -> DataFrame:
+def species_absence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit absence records of every species on CA transect visits since 2018.
 
-    Every visit is paired with every species of the universe (a set bounded by
-    the class-code vocabulary). The pairing is an equi-join on a bucket key:
-    visits are spread over ``buckets`` (default: the session's shuffle
-    parallelism) by hash and the small species list is replicated into every
-    bucket, so the work spreads evenly and no task sees more than its share
-    of visits; adaptive execution broadcasts the replicated list when its
-    measured size is small. Pairs with a presence row are then removed with
-    an anti join.
+    A visit's absences are what its species leave of the list of all species found since
+    then. The list is as long as the class-code vocabulary and comes from a scalar subquery,
+    so visits are grouped once and never paired with species they hold.
     """
-    if buckets is None:
-        buckets = max(spark.sparkContext.defaultParallelism,
-                      int(spark.conf.get("spark.sql.shuffle.partitions")))
     ca = read_source(spark, table_path(data_dir, "algae_ca"))
+    found = F.when(F.col("Amount") > F.lit(0), clean_name("Classcode"))
     era = ca.where(F.col("Year") >= F.lit(DEFAULT_PROTOCOL.absence_era_start)).select(
-        "Site", "Year", "Date", "Transect", clean_name("Classcode").alias("species"), "Amount")
-    universe = (era.where((F.col("Amount") > F.lit(0)) & F.col("species").isNotNull())
-                   .select("species").distinct())
-    visit_keys = ["Site", "Year", "Date", "Transect"]
-    full_key = F.col("Site").isNotNull() & F.col("Year").isNotNull() & \
-        F.col("Date").isNotNull() & F.col("Transect").isNotNull()
-    visits = era.where(full_key).select(*visit_keys).distinct()
-    bucket = F.pmod(F.xxhash64(*visit_keys), F.lit(buckets))
-    replicated = universe.select(
-        "species", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
-    pairs = visits.withColumn("_b", bucket).join(replicated, on="_b").drop("_b")
-    present = (era.where(full_key & (F.col("Amount") > F.lit(0)) & F.col("species").isNotNull())
-                  .select("species", *visit_keys))
-    absent = pairs.join(present, on=["species", *visit_keys], how="left_anti")
-    return absent.select(
-        "species", F.col("Site").alias("site_name"), F.col("Year").alias("survey_year"),
-        F.col("Date").cast("date").alias("survey_date"),
+        "Site", "Year", "Date", "Transect", found.alias("species"))
+    known = era.agg(F.collect_set("species")).scalar()
+    visits = era.dropna(subset=["Site", "Year", "Date", "Transect"]).groupBy("Site", "Year", "Date", "Transect").agg(
+        F.collect_set("species").alias("present"))
+    return visits.select(
+        F.explode(F.array_except(known, F.col("present"))).alias("species"), F.col("Site").alias("site_name"),
+        F.col("Year").alias("survey_year"), F.col("Date").cast("date").alias("survey_date"),
         F.col("Transect").alias("transect_number"))
 
 

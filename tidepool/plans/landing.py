@@ -8,14 +8,11 @@ at-least-once, so a delivery id can arrive twice as identical copies.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tidepool.plans.density import mart_location
-from tidepool.protocol import RAW_COLUMNS, RAW_SCHEMA, STATE_TABLES
+from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
 from tidepool.sources import landed
 from tidepool.sources.tables import (
     publish_raw_tables,
@@ -24,6 +21,7 @@ from tidepool.sources.tables import (
     read_source,
     read_table,
     table_path,
+    union_sources,
 )
 
 MERGED_COLUMNS = ["state", "path", *RAW_COLUMNS]
@@ -198,14 +196,8 @@ def existing_raw(spark: SparkSession, data_dir: str, states=tuple(STATE_TABLES))
     Tables that an earlier merge stored tell which file a row came from; the rows of all
     others have no path.
     """
-    parts = []
-    for state in states:
-        where = table_path(data_dir, STATE_TABLES[state])
-        has_path = "path" in spark.read.parquet(where).columns
-        rows = read_source(spark, where, StructType([*RAW_SCHEMA.fields, StructField("path", StringType())]) if has_path else RAW_SCHEMA)
-        parts.append(rows.withColumns({"state": F.lit(state)} if has_path else {
-            "state": F.lit(state), "path": F.lit(None).cast("string")}).select(*MERGED_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+    tables = {state: read_source(spark, table_path(data_dir, STATE_TABLES[state]), extra="path") for state in states}
+    return union_sources(tables, "state").select(*MERGED_COLUMNS)
 
 
 def merge_uploads(spark: SparkSession, data_dir: str, table_root: str | None = None) -> str:

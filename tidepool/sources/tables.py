@@ -17,6 +17,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -37,11 +38,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame:
+def read_source(spark: SparkSession, path: str, schema=RAW_SCHEMA, extra: str | None = None) -> DataFrame:
     """Read a raw observation table with the declared raw schema.
 
     Columns bind by name. A file whose column types differ from the schema
-    fails the read rather than being coerced.
+    fails the read rather than being coerced. ``extra`` names a text column that comes
+    along, NULL where the table lacks it.
     """
     df = spark.read.parquet(path)
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -52,7 +54,8 @@ def read_source(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame:
             raise ValueError(
                 f"{path}: column {field.name!r} is {actual[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}")
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    more = [] if extra is None else [F.col(extra) if extra in actual else F.lit(None).cast("string").alias(extra)]
+    return df.select(*[F.col(f.name) for f in schema.fields], *more)
 
 
 def read_state_sources(spark: SparkSession, data_dir: str,
@@ -82,8 +85,10 @@ def publish_raw_tables(tables: dict[str, DataFrame], location: str) -> str:
     """
     spark = next(iter(tables.values())).sparkSession
     folder = _new_version(location)
-    for state, df in tables.items():
-        df.write.mode("errorifexists").parquet(table_path(folder, STATE_TABLES[state]))
+    write = lambda state: tables[state].write.mode("errorifexists").parquet(table_path(folder, STATE_TABLES[state]))
+    # Side by side, since the tables differ much in size.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(write, tables))
     commit_version(spark, location, folder)
     return folder
 

@@ -32,10 +32,11 @@ def test_interval_expansion(rows, length):
     assert repeated_starts(texts, weights, length).tolist() == want
 
 
-def test_segments_hold_every_window_once_under_a_key_of_its_own():
+@pytest.mark.parametrize("inner", [10, 20, 40])
+def test_segments_hold_every_window_once_under_a_key_of_its_own(inner):
     rng = random.Random(4)
     texts = [bytes(rng.choices(b"abcd", k=n)) for n in (0, 7, 39, 40, 41, 300)] + [b"a" * 200, b"ab" * 90]
-    start, size, key, maybe = Segmenter(40).segments(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]))
+    start, size, key, maybe = Segmenter(40, inner).segments(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]))
     data, seen, keys = b"".join(texts), [], {}
     for s, n, k in zip(start.tolist(), size.tolist(), key.tolist(), strict=True):
         for i in range(s, s + n):
@@ -46,13 +47,13 @@ def test_segments_hold_every_window_once_under_a_key_of_its_own():
     assert not maybe.all() and seen == [w for t in texts for w in windows(t, 40)]
 
 
-@pytest.mark.parametrize(("batch", "segments"), [(1 << 20, 50_000), (100, 50_000), (1 << 20, 3)])
-def test_table(spark, odd_rows, no_docs, monkeypatch, batch, segments):
+@pytest.mark.parametrize("batch", [1 << 20, 1000, 100])
+def test_table(spark, odd_rows, no_docs, monkeypatch, batch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", batch)
-    monkeypatch.setattr(repeats, "MOST_SEGMENTS", segments)
     rng = random.Random(8)
     passage = invented_words(rng, 40)
-    rows = [*odd_rows, *[(2000 + i, f"{invented_words(rng, rng.randint(0, 30))} {passage} {invented_words(rng, 20)}", None, None, 0) for i in range(25)]]
+    rows = [*odd_rows, *[(2000 + i, f"{invented_words(rng, rng.randint(0, 30))} {passage} {invented_words(rng, 20)}", None, None, 0) for i in range(25)],
+            *[(3000 + n, "z" * n + "yx" * n, None, None, 0) for n in (99, 100, 101, 180)]]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 kept", "2 digest", "3 spans").repartition(4)
     counts = Counter(w for r in rows for w in windows((r[1] or "").encode(), 100))
     want = []

@@ -6,8 +6,9 @@ same key form a segment. Keys that occur once are done; the segments of all othe
 are compared exactly: a task sorts the suffixes of its segments, takes their
 Burrows-Wheeler transform, and extends suffix intervals backwards breadth-first, which
 yields common-prefix lengths in increasing order, up to ``length``. Boundaries not
-reached by then lie inside a repeated window. A key with too many different segments for
-one task is settled by counting digests of its windows instead, spread over all tasks.
+reached by then lie inside a repeated window. The segments of a key that are too many for
+one task are first cut and filed again under longer inner strings, as often as needed:
+different windows part, equal ones still meet.
 
 Results depend on a text alone, so all rows are keyed by a digest of their text and
 copies of a text or segment are counted, not moved.
@@ -27,10 +28,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidepool.llm.batches import text_slices
 from tidepool.llm.storage import stored
 
-#: Bytes of segments that a task compares at a time; a key's segments stay together.
+#: Bytes of segments that a task compares at a time. A key's segments stay together; those
+#: of a key with more are filed again.
 BATCH_BYTES = 3 << 20
-#: Different segments of a key that one task compares, at most.
-MOST_SEGMENTS = 50_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -41,9 +41,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 class Segmenter:
     """Cuts texts into segments of windows that share their smallest inner hash."""
 
-    def __init__(self, length: int):
-        self.length = length
-        self.inner = max(1, length // 4)
+    def __init__(self, length: int, inner: int):
+        self.length, self.inner = length, inner
         self.byte = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
         self.power = self.back = np.ones(1, np.uint64)
 
@@ -230,23 +229,59 @@ def _compare(length: int):
     return run
 
 
-def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
-    """Covered byte ranges of segments, as ``_compare`` finds them, by counting each window's digest."""
+def _file_again(pieces: DataFrame, length: int, inner: int) -> DataFrame:
+    """Covered byte ranges of segments, as ``_compare`` finds them, by way of smaller segments.
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, segment, weight, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                number = len(text) - length + 1
-                digests = [xxhash.xxh3_128_digest(text[i : i + length]) for i in range(number)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v] * number, pa.int64()) for v in (key, segment, weight)]
-                    + [pa.array(range(number), pa.int64()), pa.array(digests, pa.binary())],
-                    names=["key", "segment", "weight", "first", "window"])
+    Windows of full inner length are alone under their key, so that one step always parts them.
+    """
 
-    single = stored(pieces.dropDuplicates(["key", "segment"]).mapInArrow(
-        windows, "key long, segment long, weight long, first long, window binary"))
-    again = single.groupBy("window").agg(F.sum("weight").alias("n")).where("n > 1").select("window")
-    return single.join(again, "window", "left_semi").select("key", "segment", "first", (F.col("first") + length).alias("last"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = Segmenter(length, inner)
+        for batch in batches:
+            for a, b in text_slices(batch.column(3)):
+                part = batch.slice(a, b - a)
+                texts = part.column(3).to_pylist()
+                data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+                start, windows, key, maybe = segmenter.segments(np.frombuffer(data, np.uint8), ends)
+                # Neighbouring windows are equal only in a run of one byte: the window stands for all of them.
+                equal = windows - 1 if inner == length else np.zeros_like(windows)
+                smaller = [data[s : s + n] for s, n in zip(start.tolist(), (windows - equal + length - 1).tolist(), strict=True)]
+                ids = np.array([xxhash.xxh3_64_intdigest(t) for t in smaller], np.uint64).view(np.int64)
+                first = np.zeros(len(ids), bool)
+                first[np.unique(ids, return_index=True)[1]] = True
+                owner = np.searchsorted(ends, start, "right")
+                outer = part.take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([
+                    outer.column(0), outer.column(1), pa.array(start - np.r_[0, ends][owner]), pa.array(equal), pa.array(key.view(np.int64)), pa.array(ids),
+                    pa.array(outer.column(2).to_numpy() * (equal + 1)), pa.array(maybe),
+                    pa.array([t if f else None for t, f in zip(smaller, first.tolist(), strict=True)], pa.binary()),
+                ], names=["outer_key", "outer_segment", "start", "equal", "key", "segment", "weight", "maybe", "piece"])
+
+    filed = stored(pieces.dropDuplicates(["key", "segment"]).mapInArrow(
+        cut, "outer_key long, outer_segment long, start long, equal long, key long, segment long, weight long, maybe boolean, piece binary"))
+    again = filed.groupBy("key").agg(F.sum("weight").alias("n"), F.bool_or("maybe").alias("maybe")).where("n > 1 or maybe").select("key")
+    smaller = stored(filed.join(again, "key", "left_semi").groupBy("key", "segment").agg(F.sum("weight").alias("weight"), F.max("piece").alias("piece")))
+    found = _compare_all(smaller, smaller.select("key", F.octet_length("piece").alias("size")), length, inner)
+    return filed.drop("piece").join(found, ["key", "segment"]).select(
+        F.col("outer_key").alias("key"), F.col("outer_segment").alias("segment"),
+        (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("equal") + F.col("last")).alias("last"))
+
+
+def _compare_all(pieces: DataFrame, sizes: DataFrame, length: int, inner: int) -> DataFrame:
+    """Covered byte ranges of all segments: ``key``, ``segment``, ``first`` and ``last``.
+
+    ``pieces`` has ``key``, ``segment``, ``weight`` and ``piece``, filed under strings of
+    ``inner`` bytes; ``sizes`` has the ``key`` and ``size`` of every different segment.
+    """
+    crowded = sizes.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > BATCH_BYTES).select("key")
+    again = None
+    if inner < length and not crowded.isEmpty():
+        pieces = stored(pieces)
+        again = _file_again(pieces.join(crowded, "key", "left_semi").select(*pieces.columns), length, min(length, 2 * inner))
+        pieces = pieces.join(crowded, "key", "left_anti").select(*pieces.columns)
+    found = pieces.repartition("key").sortWithinPartitions("key", "segment").mapInArrow(
+        _compare(length), "key long, segment long, first long, last long")
+    return found if again is None else found.unionByName(again)
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
@@ -255,8 +290,10 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has one row per document, copies included: ``digest`` (of the text) and ``text``.
     """
 
+    inner = max(1, length // 4)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(length)
+        segmenter = Segmenter(length, inner)
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 parts = [t.encode("utf-8", "surrogatepass") for t in batch.column(1).slice(a, b - a).to_pylist()]
@@ -276,20 +313,12 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     segments = stored(shared.groupBy("key", "segment", "windows").agg(
         F.sum("copies").alias("weight"), F.min(F.struct("digest", "start")).alias("place")))
-    crowded = segments.groupBy("key").count().where(F.col("count") > MOST_SEGMENTS).select("key")
     wanted = segments.groupBy(F.col("place.digest").alias("digest")).agg(
         F.collect_list(F.struct("key", "segment", "weight", (F.col("place.start") + 1).alias("at"), (F.col("windows") + length - 1).alias("size"))).alias("parts"))
     sources = texts.mapInArrow(_first_copies, texts.schema)
     pieces = sources.join(wanted, "digest").select(F.col("text").cast("binary").alias("text"), F.explode("parts").alias("p")).select(
         "p.key", "p.segment", "p.weight", F.substring("text", F.col("p.at").cast("int"), F.col("p.size").cast("int")).alias("piece"))
-    counted = None
-    if not crowded.isEmpty():
-        pieces = stored(pieces)
-        counted = _count_windows(pieces.join(crowded, "key", "left_semi").select(*pieces.columns), length)
-        pieces = pieces.join(crowded, "key", "left_anti").select(*pieces.columns)
-    compared = pieces.repartition("key").sortWithinPartitions("key", "segment").mapInArrow(
-        _compare(length), "key long, segment long, first long, last long")
-    compared = compared if counted is None else compared.unionByName(counted)
+    compared = _compare_all(pieces, segments.select("key", (F.col("windows") + length - 1).alias("size")), length, inner)
     return shared.join(compared, ["key", "segment"]).groupBy("digest").agg(
         F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")))).alias("spans"))
 

@@ -59,6 +59,7 @@ JOBS = {
     "site_species_turnover": reports.site_species_turnover,
     "kelp_presence_spells": history.kelp_presence_spells,
     "kelp_site_trends": history.kelp_site_trends,
+    "kelp_abundance_index": history.kelp_abundance_index,
     # every species
     "transect_effort_corrected_density_by_species": species.transect_effort_corrected_density_by_species,
     "transect_visit_effort_by_depth": species.transect_visit_effort_by_depth,
@@ -91,6 +92,7 @@ JOBS = {
     "landed_file_versions": landing.landed_file_versions,
     "late_upload_report": landing.late_upload_report,
     "landed_unknown_sites": landing.landed_unknown_sites,
+    "uploaded_site_matches": landing.uploaded_site_matches,
     "landed_upload_merge": landing.landed_upload_merge,
     "survey_upload_history": landing.survey_upload_history,
     "survey_csv_load": exports.survey_csv_load,

@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions import normalize_name
+from tidepool.operators.nearest import nearest_places
+from tidepool.plans.audits import west_coast_site_registry
 from tidepool.plans.density import mart_location
 from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
 from tidepool.sources import landed
 from tidepool.sources.tables import (
+    intermediate_table,
     publish_raw_tables,
     publish_table,
     raw_union,
@@ -159,15 +163,42 @@ def survey_upload_history(spark: SparkSession, data_dir: str, table_root: str |
     return read_table(spark, location, history.schema)
 
 
-def landed_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site names in the applied landed files that their target table never saw."""
+def _unknown_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = latest_accepted(read_landed(spark, data_dir)).where(F.col("Site").isNotNull())
     known = raw_union(spark, data_dir).select("state", "Site").where(F.col("Site").isNotNull())
-    unknown = rows.join(known.distinct(), on=["state", "Site"], how="left_anti")
-    return unknown.groupBy("state", F.col("Site").alias("site_name")).agg(
+    return rows.join(known.distinct(), on=["state", "Site"], how="left_anti")
+
+
+def landed_unknown_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site names in the applied landed files that their target table never saw."""
+    return _unknown_site_rows(spark, data_dir).groupBy("state", F.col("Site").alias("site_name")).agg(
         F.count_distinct("path").alias("paths"), F.count(F.lit(1)).alias("row_count"))
 
 
+def uploaded_site_matches(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The closest known site of each unknown site name in the applied landed files, as a stored table.
+
+    A name few letters apart from a site close by is likely misspelt; many letters apart and
+    close by, the site was renamed; far from all others, it is new.
+    """
+    placed = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
+    unknown = _unknown_site_rows(spark, data_dir).groupBy("state", F.col("Site").alias("site_name")).agg(
+        F.avg(F.when(placed, F.col("Latitude"))).alias("latitude"), F.avg(F.when(placed, F.col("Longitude"))).alias("longitude"))
+    known = west_coast_site_registry(spark, data_dir).withColumnRenamed("site_name", "nearest_site")
+    # Read again by both joins: parsing the uploads is by far the largest part.
+    location = mart_location(spark, table_root, "uploaded_site_matches", data_dir)
+    with intermediate_table(unknown) as names, intermediate_table(known) as registry:
+        nearest = nearest_places(names, registry, "state", "site_name", "nearest_site")
+        years = registry.select("state", "nearest_site", "last_survey_year")
+        found = nearest.join(years, ["state", "nearest_site"])
+        apart = F.levenshtein(normalize_name("site_name"), normalize_name("nearest_site")).cast("bigint")
+        matches = names.join(found, ["state", "site_name"], "left").select(
+            "state", "site_name", "latitude", "longitude", "nearest_site", "distance_m", "last_survey_year",
+            apart.alias("letters_apart"))
+        publish_table(matches, location)
+    return read_table(spark, location, matches.schema)
+
+
 def upsert_landed(existing: DataFrame, landed_df: DataFrame,
                   classified: DataFrame | None = None) -> DataFrame:
     """Merge landed files into raw rows carrying (state, path, raw columns...).

@@ -47,6 +47,16 @@ def test_nearest_places_anywhere(spark):
     assert got["a", "q"] == ("Twin", 0.0)
 
 
+def test_filed_places_are_never_broadcast(spark, tmp_path, capsys):
+    # A small file whose rows, filed in cubes of every size, are many times as large.
+    for name in ("point", "place"):
+        spark.range(500).selectExpr("'a' state", f"string(id) {name}", "id / 10.0D latitude", "id / 7.0D longitude").write.parquet(f"{tmp_path}/{name}")
+    points, places = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("point", "place"))
+    nearest_places(points, places, "state", "point", "place").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_uploaded_site_matches(spark, tmp_path, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)

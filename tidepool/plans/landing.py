@@ -190,7 +190,7 @@ def uploaded_site_matches(spark: SparkSession, data_dir: str, table_root: str |
     with intermediate_table(unknown) as names, intermediate_table(known) as registry:
         nearest = nearest_places(names, registry, "state", "site_name", "nearest_site")
         years = registry.select("state", "nearest_site", "last_survey_year")
-        found = nearest.join(years, ["state", "nearest_site"])
+        found = nearest.join(years.hint("merge"), ["state", "nearest_site"])
         apart = F.levenshtein(normalize_name("site_name"), normalize_name("nearest_site")).cast("bigint")
         matches = names.join(found, ["state", "site_name"], "left").select(
             "state", "site_name", "latitude", "longitude", "nearest_site", "distance_m", "last_survey_year",

@@ -219,12 +219,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     schema (meaningful on accepted lines).
     """
     data = lines.where(~F.col("is_header") & ~F.col("line").rlike(r"^\s*$"))
-    values = []
-    for c in RAW_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(c)).cast("int")
-        v = _na_to_null(F.when(pos > F.lit(0), F.try_element_at(F.col("fields"), pos)))
-        values.append(v.alias(f"_v_{c}"))
-    data = _materialize(data, values)
+    # One short expression for all columns: code generated for each of them in turn would
+    # outgrow what the JIT compiles, and every line would then be interpreted.
+    named = F.transform(F.array(*[F.lit(c) for c in RAW_COLUMNS]),
+                        lambda c: F.get("fields", F.array_position("header", c).cast("int") - F.lit(1)))
+    data = _materialize(data, [F.transform(named, _na_to_null).alias("_values")])
+    data = _materialize(data, [F.get("_values", F.lit(i)).alias(f"_v_{c}") for i, c in enumerate(RAW_COLUMNS)])
     first_bad = None
     for c in RAW_COLUMNS:
         v = F.col(f"_v_{c}")

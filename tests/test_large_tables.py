@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import re
 
+from tidepool.plans import reconcile
 from tidepool.sources import landed
 
 
+def test_only_changed_spellings_are_listed(spark):
+    rows = spark.createDataFrame([("Bull Kelp",)] * 3 + [(" bull  kelp",), ("Oar Weed",), (None,)], "Classcode string")
+    found = reconcile.changed_spellings(rows, "Classcode", [])
+    assert [tuple(r) for r in found.collect()] == [(" bull  kelp", "Bull Kelp")]
+    got = reconcile.respelled(rows, found, "Classcode", []).groupBy("Classcode").count().collect()
+    assert {tuple(r) for r in got} == {("Bull Kelp", 4), ("Oar Weed", 1), (None, 1)}
+
+
 def test_parsing_of_landed_lines_is_compiled(spark, capsys):
     # The JVM interprets methods of more than 8,000 bytes.
     files = spark.createDataFrame([], landed.LANDED_SCHEMA)

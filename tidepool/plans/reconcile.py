@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import clean_name
 from tidepool.plans.density import mart_location
 from tidepool.protocol import RAW_COLUMNS, STATE_TABLES
-from tidepool.sources.tables import publish_raw_tables, raw_union
+from tidepool.sources.tables import intermediate_table, publish_raw_tables, raw_union
 
 
 def tidy_name(c: str | Column) -> Column:
@@ -16,8 +16,8 @@ def tidy_name(c: str | Column) -> Column:
     return F.regexp_replace(clean_name(c), r"[\s\x{0B}\x{85}\p{Z}]+", " ")
 
 
-def common_spelling(df: DataFrame, column: str, within: list[str]) -> DataFrame:
-    """``df`` with each value of ``column`` as the tidy form most rows of its group have.
+def changed_spellings(df: DataFrame, column: str, within: list[str]) -> DataFrame:
+    """Values of ``column`` that are not in the tidy form most rows of their group have, with that ``spelling``.
 
     Values are grouped when their tidy forms are equal in lower case, apart for each
     combination of the ``within`` columns. Ties go to the first form in code-point order.
@@ -27,8 +27,13 @@ def common_spelling(df: DataFrame, column: str, within: list[str]) -> DataFrame:
     best = (forms.groupBy(*within, "_group", "_form").agg(F.sum("count").alias("_n"))
             .groupBy(*within, "_group")
             .agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("_form").alias("form"))).alias("_best")))
-    spelling = forms.join(best, [*within, "_group"]).select(*within, column, F.col("_best.form").alias("_spelling"))
-    return df.join(spelling, [*within, column], "left").withColumn(column, F.col("_spelling")).select(df.columns)
+    spelling = forms.join(best, [*within, "_group"]).select(*within, column, F.col("_best.form").alias("spelling"))
+    return spelling.where(F.col("spelling") != F.col(column))
+
+
+def respelled(df: DataFrame, spellings: DataFrame, column: str, within: list[str]) -> DataFrame:
+    """``df`` with the values of ``column`` that ``spellings`` lists replaced."""
+    return df.join(spellings, [*within, column], "left").withColumn(column, F.coalesce("spelling", column)).select(df.columns)
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str, table_root: str | None = None) -> str:
@@ -38,9 +43,14 @@ def reconcile_tables(spark: SparkSession, data_dir: str, table_root: str | None
     together under ``reconciled_tables``, under the names every job reads, so any job takes
     their folder as its data folder. The original ones stay as they are.
     """
-    tidy = common_spelling(common_spelling(raw_union(spark, data_dir), "Classcode", []), "Site", ["state"])
-    tables = {state: tidy.where(F.col("state") == F.lit(state)).select(*RAW_COLUMNS) for state in STATE_TABLES}
-    return publish_raw_tables(tables, mart_location(spark, table_root, "reconciled_tables", data_dir))
+    raw = raw_union(spark, data_dir)
+    # Found once for all three tables. Stored, the few changes have a known size, so that the
+    # raw rows need not be gathered by species, of which some have a large part of all rows.
+    with (intermediate_table(changed_spellings(raw, "Classcode", [])) as species,
+          intermediate_table(changed_spellings(raw, "Site", ["state"])) as sites):
+        tables = {state: respelled(respelled(raw_union(spark, data_dir, (state,)), species, "Classcode", []), sites, "Site", ["state"])
+                  .select(*RAW_COLUMNS) for state in STATE_TABLES}
+        return publish_raw_tables(tables, mart_location(spark, table_root, "reconciled_tables", data_dir))
 
 
 def reconciled_raw_tables(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from tidepool.plans.audits import west_coast_site_registry
 from tidepool.plans.density import mart_location
 from tidepool.plans.reconcile import reconcile_tables
 from tidepool.protocol import DEFAULT_PROTOCOL
-from tidepool.sources.tables import publish_table, raw_union, read_table
+from tidepool.sources.tables import intermediate_table, publish_table, raw_union, read_table
 
 
 def transect_effort_corrected_density_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,11 @@ def multi_species_density_mart(spark: SparkSession, data_dir: str, table_root: s
     It works on the raw tables with one spelling per site and species, which it stores first.
     """
     tidy = reconcile_tables(spark, data_dir, table_root)
-    visits = communities.species_density(raw_union(spark, tidy))
-    mart = communities.species_site_years(visits, west_coast_site_registry(spark, tidy), DEFAULT_PROTOCOL.absence_era_start)
     location = mart_location(spark, table_root, "multi_species_density_mart", data_dir)
-    publish_table(mart, location)
+    # Presence, effort and the lists of species all start from the densities.
+    with intermediate_table(communities.species_density(raw_union(spark, tidy))) as visits:
+        mart = communities.species_site_years(visits, west_coast_site_registry(spark, tidy), DEFAULT_PROTOCOL.absence_era_start)
+        publish_table(mart, location)
     return read_table(spark, location, mart.schema).select(
         "state", "site_name", "survey_year", "species", "latitude", "longitude", "visits_surveyed", "visits_present",
         "total_count", "total_per_30m", "total_stipes_per_30m", "mean_per_30m", "is_absence_record")

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import re
 
-from tidepool.plans import reconcile
+import pytest
+
+from tidepool.plans import audits, reconcile
 from tidepool.sources import landed
 
 
+@pytest.mark.parametrize("job", [audits.duplicate_observation_audit])
+def test_raw_rows_are_not_aggregated_where_they_are_read(spark, sf_dir, capsys, job):
+    job(spark, sf_dir).explain()
+    plan = capsys.readouterr().out
+    # From the scan upwards, rows are dealt out before the first aggregate.
+    steps = re.findall(r"HashAggregate|Exchange hashpartitioning|FileScan", plan)
+    assert steps[steps.index("FileScan") - 1] == "Exchange hashpartitioning"
+
+
 def test_only_changed_spellings_are_listed(spark):
     rows = spark.createDataFrame([("Bull Kelp",)] * 3 + [(" bull  kelp",), ("Oar Weed",), (None,)], "Classcode string")
     found = reconcile.changed_spellings(rows, "Classcode", [])

@@ -59,7 +59,8 @@ def duplicate_observation_audit(spark: SparkSession, data_dir: str) -> DataFrame
     """Raw rows occurring more than once in their table, with their copy count."""
     raw = raw_union(spark, data_dir)
     keys = ["state", *RAW_COLUMNS]
-    return (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    # Equal rows are gathered first: as few are equal, counting them before would only fill each task's memory.
+    return (raw.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
                .where(F.col("copies") >= F.lit(2)))
 
 

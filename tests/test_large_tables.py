@@ -10,7 +10,7 @@ from tidepool.plans import audits, reconcile
 from tidepool.sources import landed
 
 
-@pytest.mark.parametrize("job", [audits.duplicate_observation_audit])
+@pytest.mark.parametrize("job", [audits.duplicate_observation_audit, audits.species_occurrence_by_year])
 def test_raw_rows_are_not_aggregated_where_they_are_read(spark, sf_dir, capsys, job):
     job(spark, sf_dir).explain()
     plan = capsys.readouterr().out

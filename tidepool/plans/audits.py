@@ -176,13 +176,17 @@ def _present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_occurrence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how often each species was present, per state and year."""
-    pres = _present(spark, data_dir)
-    return pres.groupBy("state", F.col("Year").alias("year"), "species").agg(
-        F.count(F.lit(1)).alias("presence_rows"),
-        F.sum("Amount").alias("total_amount"),
-        F.count_distinct("Site").alias("sites_present"),
-        F.count_distinct("Site", "Date", "Transect").alias("transect_visits"),
-    )
+    keys = ["state", "Year", "species"]
+    rows = _present(spark, data_dir).select(*keys, "Site", "Date", "Transect", "Amount")
+    # Visits, then sites, then species: each row is held once, not once for every distinct count.
+    visits = rows.repartition(*keys, "Site", "Date", "Transect").groupBy(*keys, "Site", "Date", "Transect").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Amount").alias("amount"))
+    complete = F.col("Site").isNotNull() & F.col("Date").isNotNull() & F.col("Transect").isNotNull()
+    sites = visits.groupBy(*keys, "Site").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.count_if(complete).alias("visits"))
+    return sites.groupBy("state", F.col("Year").alias("year"), "species").agg(
+        F.sum("n").alias("presence_rows"), F.sum("amount").alias("total_amount"),
+        F.count("Site").alias("sites_present"), F.sum("visits").alias("transect_visits"))
 
 
 def species_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:

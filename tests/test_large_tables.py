@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from tidepool.plans import audits, reconcile
+from tidepool.plans import audits, reconcile, species
 from tidepool.sources import landed
 
 
-@pytest.mark.parametrize("job", [audits.duplicate_observation_audit, audits.species_occurrence_by_year])
+@pytest.mark.parametrize("job", [audits.duplicate_observation_audit, audits.species_occurrence_by_year,
+                                 species.transect_effort_corrected_density_by_species])
 def test_raw_rows_are_not_aggregated_where_they_are_read(spark, sf_dir, capsys, job):
     job(spark, sf_dir).explain()
     plan = capsys.readouterr().out

@@ -28,7 +28,8 @@ def species_density(raw: DataFrame, protocol: SurveyProtocol = DEFAULT_PROTOCOL)
         F.col("Depth_ft").alias("depth_ft"), recode(clean_name("Classcode"), protocol.recodes).alias("species"),
         "Amount", "Distance", extrapolate("Amount", "Distance", full, "null").alias("count_30m"),
         extrapolate("Stipes", "Distance", full, "null").alias("stipes_30m"))
-    return rows.groupBy(*SPECIES_VISIT_KEYS).agg(
+    # Gathered by visit first: few rows share all keys, so summing them before would only fill each task's memory.
+    return rows.repartition(*VISIT).groupBy(*SPECIES_VISIT_KEYS).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("Amount").alias("raw_count"),
         F.sum("count_30m").alias("count_per_30m"), F.sum("stipes_30m").alias("stipes_per_30m"),
         F.max("Distance").alias("distance_surveyed_m"))

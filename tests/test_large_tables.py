@@ -11,7 +11,7 @@ from tidepool.sources import landed
 
 
 @pytest.mark.parametrize("job", [audits.duplicate_observation_audit, audits.species_occurrence_by_year,
-                                 species.transect_effort_corrected_density_by_species])
+                                 species.transect_effort_corrected_density_by_species, species.site_richness_at_equal_effort])
 def test_raw_rows_are_not_aggregated_where_they_are_read(spark, sf_dir, capsys, job):
     job(spark, sf_dir).explain()
     plan = capsys.readouterr().out

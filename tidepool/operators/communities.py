@@ -122,7 +122,7 @@ def richness_at_effort(raw: DataFrame, effort: int, protocol: SurveyProtocol = D
     species = recode("Classcode", protocol.recodes)
     known = (F.col("Amount") > F.lit(0)) & ~species.isin(list(protocol.unresolved_taxa))
     seen = raw.where(F.col("Date").isNotNull() & F.col("Transect").isNotNull()).select(
-        *keys, "Date", "Transect", F.when(known, species).alias("species")).distinct()
+        *keys, "Date", "Transect", F.when(known, species).alias("species")).repartition(*keys, "Date", "Transect").distinct()
     # The visits of a site-year are counted once each, as the rows of a species that is none.
     visits = seen.select(*keys, "Date", "Transect").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"))
     of_species = seen.where(F.col("species").isNotNull()).groupBy(*keys, "species").agg(F.count(F.lit(1)).alias("k"))

@@ -107,3 +107,16 @@ def test_scores_mix_both_models_word_by_word():
     chances = np.split(10**by_id, np.cumsum(sizes)[:-1])
     share = language_model.COMMON_SHARE
     assert np.allclose(got, [math.log10((1 - share) * math.prod(c) + share * f) for c, f in zip(chances, frequency, strict=True)])
+
+
+def test_every_window_is_learnt_from(spark):
+    # Made-up id sequences: the first course sees only rising ones, the rest of the windows fall.
+    rising, falling = ([AttentionModel.windows((np.arange(144) * step + i) % 40 + 3, 1) for i in range(300)] for step in (1, -1))
+    both = np.concatenate([*rising, *falling])
+    start = train(np.concatenate(rising), np.bincount(both.ravel(), minlength=200), 1)
+    rows = spark.createDataFrame([(bytearray(w.astype(np.int32).tobytes()),) for w in both], "window binary").repartition(3)
+    learnt = language_model.learn_from_all(rows, start, 1)
+    fresh = np.arange(217, 17, -1) % 40 + 3
+    assert learnt.score([fresh], 1).mean() > start.score([fresh], 1).mean() + 0.05
+    # Without windows nothing changes.
+    assert language_model.learn_from_all(rows.where("false"), start, 1) is start

@@ -67,6 +67,29 @@ def test_survey_csv_keeps_text(spark, tmp_path):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_read_a_large_survey_csv(spark, tmp_path, end):
+    rows = [(f'Reef "{i}", North ', 36.5, None, 2025, "2025-07-01", 20.0, i, "", 1, 8, 30.0) for i in range(3000)]
+    quoted = lambda v: "NA" if v is None else '"' + v.replace('"', '""') + '"' if isinstance(v, str) else repr(v)
+    text = end.join([",".join(RAW_COLUMNS), *[",".join(map(quoted, r)) for r in rows], ""])
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "large file.csv").write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_survey_csv(spark, str(folder))
+        assert read.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, read.collect()), key=str) == sorted(rows, key=str)
+        # A file with line breaks within fields stays whole, beside the one that is shared.
+        (folder / "breaks.csv").write_bytes(text.replace("North", "No\nrth").encode())
+        both = read_survey_csv(spark, str(folder))
+        want = [*rows, *[(r[0].replace("North", "No\nrth"), *r[1:]) for r in rows]]
+        assert sorted(map(tuple, both.collect()), key=str) == sorted(want, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 @pytest.mark.parametrize("change", [
     lambda header, rows: (["Depth (ft)" if c == "Depth_ft" else c for c in header], rows),
     lambda header, rows: (["Year" if c == "Amount" else c for c in header], rows),

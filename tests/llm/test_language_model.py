@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.llm import language_model
 from tidepool.llm.language_model import CONTEXT, WINDOW, AttentionModel, train, with_scores
@@ -120,3 +121,40 @@ def test_every_window_is_learnt_from(spark):
     assert learnt.score([fresh], 1).mean() > start.score([fresh], 1).mean() + 0.05
     # Without windows nothing changes.
     assert language_model.learn_from_all(rows.where("false"), start, 1) is start
+
+
+def test_gradients_tell_how_the_score_changes():
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(2, 40, n) for n in (70, 5, 96)]
+    start = train(np.zeros((0, CONTEXT + 1 + WINDOW), np.int64), np.ones(language_model.CLASSES), 1, np.ones(language_model.CLASSES**2))
+    rows = np.concatenate([AttentionModel.windows(t, 1) for t in texts])
+    targets = rows[:, CONTEXT + 1 :]
+    wanted = np.where(targets == 1, -1, start.class_of[targets]).ravel()
+    room = np.empty((2, len(rows), WINDOW, WINDOW + CONTEXT), np.float32)
+    weights = {k: v + (0.3 * rng.normal(size=v.shape)).astype(np.float32) for k, v in start.weights.items()}
+    grads = language_model._gradients(weights, start.class_of[rows[:, :-1]], wanted, room)
+    loss = lambda w: -math.log(10) * AttentionModel(w, start.class_of, np.zeros(language_model.CLASSES)).score(texts, 1).mean()
+    for name in language_model.SHAPES:
+        slope = grads[name].reshape(weights[name].shape)
+        step = (0.02 * slope / np.linalg.norm(slope)).astype(np.float32)
+        change = loss(weights | {name: weights[name] + step}) - loss(weights | {name: weights[name] - step})
+        assert math.isclose(change, 0.04 * np.linalg.norm(slope), rel_tol=0.03)
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR has no piece_bpe_32k.model")
+def test_texts_are_cut_into_subwords_once(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 5)
+    cut, real = [], language_model.with_subwords
+
+    def watched(texts, tokenizer):
+        cut.append(texts.columns[-1] != "__subwords")
+        return real(texts, tokenizer)
+
+    monkeypatch.setattr(language_model, "with_subwords", watched)
+    tokenizer, found = read_model(MODEL), []
+    for training in (F.col("doc_id") % 2 == 1, odd_docs.where("doc_id % 2 = 1")):
+        out = with_scores(odd_docs, training, tokenizer, keep_text=False)
+        assert "text" not in out.columns
+        found.append(sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in out.collect()))
+        assert sum(cut) == (1 if len(found) == 1 else 3)
+    assert found[0] == found[1]
